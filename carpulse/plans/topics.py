@@ -48,3 +48,29 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def topic_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Offset and broker-time range per topic partition."""
     return audits.offsets_by_partition(_records(spark, root, "topic", "partition", "offset", "timestamp"))
+
+
+# DuckDB statements of the topic queries above, over the captures registered
+# as views under their table names; the tests compare each query with them.
+_ALL_RECORDS = """(
+    SELECT topic, "partition", "offset", "timestamp", value FROM sensor_messages
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM enriched_messages
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM alert_messages
+) AS r"""
+
+TOPIC_OFFSETS_SQL = f"""
+SELECT topic, "partition", CAST(count(*) AS BIGINT) AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM {_ALL_RECORDS}
+GROUP BY topic, "partition"
+"""
+
+REDELIVERED_MESSAGES_SQL = f"""
+SELECT topic, decode(value) AS value, CAST(count(*) AS BIGINT) AS deliveries,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM {_ALL_RECORDS}
+WHERE value IS NOT NULL
+GROUP BY topic, value
+HAVING count(*) >= 2
+"""
