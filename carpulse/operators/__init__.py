@@ -4,7 +4,6 @@ from carpulse.operators.alerts import audit_categories, detect_alerts, rule_brea
 from carpulse.operators.dedupe import first_delivery
 from carpulse.operators.dimensions import (
     Dimensions,
-    bounded_broadcast,
     build_dimensions,
     car_colors,
     car_models,
@@ -26,7 +25,6 @@ from carpulse.operators.synthetic import generate_readings
 __all__ = [
     "Dimensions",
     "audit_categories",
-    "bounded_broadcast",
     "build_dimensions",
     "by_color",
     "car_colors",

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import all_null, lag_micros, parse_event_time
-from carpulse.operators.dimensions import bounded_broadcast
 
 DROP_REASONS = ("enriched", "null_car_id", "unknown_car", "unknown_model", "unknown_color")
 CAR_CHECKS = (
@@ -36,7 +35,7 @@ def _unpivot_one_row(one: DataFrame, names: Sequence[str], label: str, value: st
 
 
 def _key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return bounded_broadcast(df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True)))
+    return df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
 
 
 def car_match_status(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def car_match_status(cars: DataFrame, models: DataFrame, colors: DataFrame) -> D
     rows one reading of this car yields (matching model rows times matching
     color rows, summed over the car's rows).
     """
-    model_n = bounded_broadcast(models.where(F.col("model_id").isNotNull()).groupBy("model_id").agg(F.count(F.lit(1)).alias("_mn")))
-    color_n = bounded_broadcast(colors.where(F.col("color_id").isNotNull()).groupBy("color_id").agg(F.count(F.lit(1)).alias("_cn")))
+    model_n = models.where(F.col("model_id").isNotNull()).groupBy("model_id").agg(F.count(F.lit(1)).alias("_mn"))
+    color_n = colors.where(F.col("color_id").isNotNull()).groupBy("color_id").agg(F.count(F.lit(1)).alias("_cn"))
     rows = (
         cars.where(F.col("car_id").isNotNull())
         .select("car_id", "model_id", "color_id")

@@ -35,9 +35,6 @@ FLEET_COLORS = [
     ("7", "Pink"),
 ]
 
-# A dimension side is broadcast only when its row count is at most this.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def car_models(spark: SparkSession) -> DataFrame:
     """The fixed model dimension."""
@@ -82,24 +79,18 @@ def build_dimensions(spark: SparkSession, root: str, n_cars: int = 20, seed: int
         write_table(df, table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``limit`` rows.
-
-    Beyond the limit the planner keeps a shuffle join, so a dimension that grows
-    never overwhelms executor memory.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def car_profile(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """One row per (cars row, matching model row, matching color row).
 
     Joining the dimensions with each other before they meet the readings turns
     three joins on the large side into one.  Inner equi-joins on exact strings:
-    a null or unknown key drops the car row; a repeated key multiplies it.
+    a null or unknown key drops the car row; a repeated key multiplies it.  The
+    planner broadcasts the model and color sides when their estimated size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise,
+    so a dimension that grows never has to fit in executor memory.
     """
-    m = bounded_broadcast(models.select("model_id", F.col("car_brand").alias("brand_name"), F.col("car_model").alias("model_name")))
-    c = bounded_broadcast(colors.select("color_id", "color_name"))
+    m = models.select("model_id", F.col("car_brand").alias("brand_name"), F.col("car_model").alias("model_name"))
+    c = colors.select("color_id", "color_name")
     return (
         cars.select("car_id", "driver_id", "model_id", "color_id")
         .join(m, "model_id")

@@ -2,8 +2,10 @@
 
 Readings are the large side and their ``car_id`` is skewed: one car may send
 a large share of all messages.  A plain shuffle join would send all of that
-car's rows to one task.  ``hot_keys`` finds such keys with a partially
-aggregated count (each map task sends one row per key it saw), and
+car's rows to one task.  In batch, adaptive execution's skew join splits such
+a partition at run time.  Streaming micro-batches run without adaptive
+execution, so there ``hot_keys`` finds the heavy keys with a partially
+aggregated count (each map task sends one row per key it saw) and
 ``salted_join`` spreads each hot key over several buckets, copying only the
 matching right-side rows into each bucket.  Results are exactly those of the
 plain inner join.
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import expected_gear
-from carpulse.operators.dimensions import bounded_broadcast
 
 # A key is hot when it has at least this many rows: roughly one task's worth.
 HOT_KEY_ROWS = 1_000_000
@@ -70,12 +71,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | No
     return l.join(r, [key, _SALT]).drop(_SALT)
 
 
-def lookup(left: DataFrame, right: DataFrame, key: str, small: bool = False) -> DataFrame:
+def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of a large left side with a lookup table on one key.
 
-    ``small`` broadcasts the right side after checking its size.
+    A small lookup table is broadcast by the planner from its size estimate;
+    a large one is shuffled.
     """
-    return left.join(bounded_broadcast(right) if small else right, key)
+    return left.join(right, key)
 
 
 def join_cars(readings: DataFrame, cars: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -87,13 +89,13 @@ def join_cars(readings: DataFrame, cars: DataFrame, hot: DataFrame | None = None
 
 def join_models(car_matched: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``car_brand`` and ``car_model`` through ``model_id``."""
-    out = lookup(car_matched, models.select("model_id", "car_brand", "car_model"), "model_id", small=True)
+    out = lookup(car_matched, models.select("model_id", "car_brand", "car_model"), "model_id")
     return out.select(*car_matched.columns, "car_brand", "car_model")
 
 
 def join_colors(car_matched: DataFrame, colors: DataFrame) -> DataFrame:
     """Add ``color_name`` through ``color_id``."""
-    out = lookup(car_matched, colors.select("color_id", "color_name"), "color_id", small=True)
+    out = lookup(car_matched, colors.select("color_id", "color_name"), "color_id")
     return out.select(*car_matched.columns, "color_name")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from carpulse.functions.columns import expected_gear
 from carpulse.operators.dimensions import Dimensions, load_dimensions
-from carpulse.operators.enrichment import enrich, hot_keys
+from carpulse.operators.enrichment import enrich
 from carpulse.schemas import ENRICHED, READING
 from carpulse.sources.messages import decode_json
 from carpulse.sources.topics import capture
@@ -44,11 +45,27 @@ def dimensions(spark: SparkSession, root: str) -> Dimensions:
     return load_dimensions(spark, root)
 
 
-def enriched_readings(spark: SparkSession, root: str, readings: DataFrame | None = None) -> DataFrame:
+def enriched_readings(
+    spark: SparkSession,
+    root: str,
+    readings: DataFrame | None = None,
+    where: Column | None = None,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Decoded sensor readings enriched with the dimensions under ``root``.
 
-    Hot cars are found on the readings themselves and salted in the join.
+    ``where`` filters readings before they are joined; it may use the reading
+    columns and ``expected_gear``, so alert rules run before the shuffle and
+    only candidate rows are moved.
+
+    A car that sends a large share of all messages makes one shuffle partition
+    of the join far larger than the rest.  In batch, adaptive execution splits
+    such a partition at run time from the shuffle statistics (skew join), with
+    no extra pass over the data.  ``hot`` (from ``hot_keys``, e.g. kept from an
+    earlier run) salts the named cars explicitly instead.
     """
     r = sensor_readings(spark, root) if readings is None else readings
+    if where is not None:
+        r = r.withColumn("expected_gear", expected_gear("speed")).where(where).drop("expected_gear")
     dims = dimensions(spark, root)
-    return enrich(r, dims.profile, hot_keys(r, "car_id"))
+    return enrich(r, dims.profile, hot)

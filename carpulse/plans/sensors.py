@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from carpulse.functions.columns import SUMMARY_COLORS, expected_gear as expected_gear_of, parse_event_time, rules_all, rules_any
 from carpulse.operators import audits
-from carpulse.operators.alerts import detect_alerts, rule_breakdown
+from carpulse.operators.alerts import rule_breakdown
 from carpulse.operators.dedupe import first_delivery
-from carpulse.operators.enrichment import READING_COLUMNS, hot_keys
+from carpulse.operators.enrichment import READING_COLUMNS
 from carpulse.operators.enrichment import join_cars as join_cars_op
 from carpulse.operators.enrichment import join_colors as join_colors_op
 from carpulse.operators.enrichment import join_models as join_models_op
@@ -63,8 +63,7 @@ def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def join_cars(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded reading paired with every cars row of the same car id."""
-    r = sensor_readings(spark, root)
-    return join_cars_op(r, dimensions(spark, root).cars, hot_keys(r, "car_id"))
+    return join_cars_op(sensor_readings(spark, root), dimensions(spark, root).cars)
 
 
 def join_models(spark: SparkSession, root: str) -> DataFrame:
@@ -97,13 +96,17 @@ def enrich_from_time(spark: SparkSession, root: str, start: str | None = None) -
 
 
 def alerts_all(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched readings that break all three alert rules."""
-    return detect_alerts(enriched_readings(spark, root), match="all")
+    """Enriched readings that break all three alert rules.
+
+    The rules only read reading columns, so they are applied before the join:
+    the same rows as filtering the enriched readings, with far less shuffled.
+    """
+    return enriched_readings(spark, root, where=rules_all())
 
 
 def alerts_any(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched readings that break at least one alert rule."""
-    return detect_alerts(enriched_readings(spark, root), match="any")
+    """Enriched readings that break at least one alert rule (filtered before the join)."""
+    return enriched_readings(spark, root, where=rules_any())
 
 
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
