@@ -116,9 +116,12 @@ def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partiti
     """Load the dimensions from ``root`` and derive the car profile.
 
     With ``cache`` (for long-running streams) the profile is hash-partitioned
-    by ``car_id`` and kept in memory and on disk, so each micro-batch shuffles
-    only its own readings to meet it.  The tables are read once, when the job
-    starts; restart the job to pick up rebuilt tables.
+    by ``car_id``, written once to the shared checkpoint folder, and kept in
+    memory and on disk, so each micro-batch shuffles only its own readings to
+    meet it.  The checkpoint cuts the lineage back to the tables: a block lost
+    with an executor is rebuilt from the snapshot, never from tables that may
+    have been rewritten since.  The tables are read once, when the job starts;
+    restart the job to pick up rebuilt tables.
     """
     cars = load(spark, root, "cars").select(*CARS.names)
     models = load(spark, root, "car_models").select(*CAR_MODELS.names)
@@ -126,5 +129,5 @@ def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partiti
     profile = car_profile(cars, models, colors)
     if cache:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        profile = profile.repartition(n, "car_id").persist(StorageLevel.MEMORY_AND_DISK)
+        profile = profile.repartition(n, "car_id").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     return Dimensions(cars, models, colors, profile)

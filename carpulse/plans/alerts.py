@@ -120,3 +120,8 @@ def approx_alerting_cars(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -
     return a.groupBy(utc_date("event_ts").alias("event_date")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("car_id", lg_k)).alias("alerting_cars")
     )
+
+
+def hourly_alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Alert summary per UTC hour of event time, for dashboards finer than a day."""
+    return summarize_windows(_timed_alerts(spark, root), "1 hour")

@@ -183,3 +183,15 @@ def car_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Car ids stored on several cars rows and how many readings they multiply."""
     d = dimensions(spark, root)
     return audits.car_fanout(sensor_readings(spark, root), d.cars, d.models, d.colors)
+
+
+def driver_alert_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver: enriched readings, all-rule and any-rule alerts, and the
+    share of readings that alert, to rank drivers by risk rather than volume."""
+    e = enriched_readings(spark, root).where(F.col("driver_id").isNotNull())
+    agg = e.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(rules_all()).alias("alerts_all"),
+        F.count_if(rules_any()).alias("alerts_any"),
+    )
+    return agg.withColumn("alert_rate", F.col("alerts_all") / F.col("readings"))

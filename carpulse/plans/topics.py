@@ -6,7 +6,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carpulse.functions.columns import lag_micros, parse_event_time
 from carpulse.operators import audits
 from carpulse.plans.inputs import SENSOR_TABLE, TOPIC_TABLES, decoded_topic
 from carpulse.schemas import ENRICHED, READING
@@ -74,3 +76,21 @@ WHERE value IS NOT NULL
 GROUP BY topic, value
 HAVING count(*) >= 2
 """
+
+
+def broker_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per topic: approximate median, 90th and 99th percentile of the time from
+    a record's event time to its broker time, in seconds, over records whose
+    event time parses.  Tracks how far behind real time each stage runs."""
+    frames = [
+        decoded_topic(spark, root, t, keep=["topic", "timestamp"]).select("topic", "timestamp", "event_time")
+        for t in TOPIC_TABLES
+    ]
+    lag = (lag_micros("timestamp", parse_event_time("event_time")) / F.lit(1_000_000)).alias("lag_seconds")
+    lags = _union(frames).select("topic", lag).where(F.col("lag_seconds").isNotNull())
+    q = F.percentile_approx("lag_seconds", [0.5, 0.9, 0.99], accuracy)
+    agg = lags.groupBy("topic").agg(F.count(F.lit(1)).alias("timed"), q.alias("_q"))
+    return agg.select(
+        "topic", "timed",
+        F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p90"), F.col("_q")[2].alias("lag_p99"),
+    )

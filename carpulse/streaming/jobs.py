@@ -65,17 +65,6 @@ def window_transform(
     return summarize_windows(with_event_time(decode_json(records, ENRICHED), delay), duration, slide)
 
 
-def _start(df: DataFrame, writer_fmt: str, checkpoint: str, output_mode: str, trigger: dict | None, name: str | None, **opts) -> StreamingQuery:
-    w = df.writeStream.format(writer_fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    for k, v in opts.items():
-        w = w.option(k, v)
-    if name:
-        w = w.queryName(name)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
-
-
 def run_enrichment(
     records: DataFrame,
     dims: Dimensions,
@@ -85,7 +74,15 @@ def run_enrichment(
     trigger: dict | None = None,
     hot: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start enrichment: append enriched messages to ``topic`` as data arrives."""
+    """Start enrichment: append enriched messages to ``topic`` as data arrives.
+
+    ``hot`` (from ``hot_keys``, bounded in size) names cars to salt in the
+    join, since micro-batches run without adaptive skew handling.  It is
+    materialized once, at start, into the checkpoint folder, so micro-batches
+    reuse it instead of recomputing it.
+    """
+    if hot is not None:
+        hot = hot.checkpoint(eager=True)
     return write_topic(enrichment_transform(records, dims, hot), sink, topic, checkpoint, trigger, "append", "enrichment")
 
 

@@ -296,3 +296,35 @@ def test_topic_monitoring_queries(spark, root):
                       (max(lags) // 1_000_000) if lags else None))
     assert bag(topics.decode_failures(spark, root).collect()) == bag(fails)
     assert bag(topics.late_arrivals(spark, root).collect()) == bag(lates)
+
+
+def test_added_queries(spark, root):
+    e = [r for r in enrich_py(root) if r["driver_id"] is not None]
+    per = defaultdict(list)
+    for r in e:
+        per[r["driver_id"]].append(r)
+    expect = [(k, len(v), sum(keep_all(rules(r)) for r in v), sum(keep_any(rules(r)) for r in v),
+               sum(keep_all(rules(r)) for r in v) / len(v)) for k, v in per.items()]
+    assert bag(sensors.driver_alert_rate(spark, root).collect()) == bag(expect)
+    a = decoded(root, "alert_messages")
+    hours = defaultdict(list)
+    for r in a:
+        t = parse_time(r["event_time"])
+        if t is not None:
+            hours[t.replace(minute=0, second=0, microsecond=0)].append(r)
+    got = {r.window_start: tuple(r)[2:] for r in alerts.hourly_alert_summary(spark, root).collect()}
+    assert got == {k: summary(v) for k, v in hours.items()}
+    for q in topics.broker_lag_quantiles(spark, root).collect():
+        table_name = {"sensors-sample": "sensor_messages", "samples-enriched": "enriched_messages",
+                      "alert-data": "alert_messages"}[q.topic]
+        lags = []
+        for r in decoded(root, table_name):
+            t = parse_time(r["event_time"])
+            if t is not None:
+                lags.append((r["timestamp"] - t).total_seconds())
+        lags.sort()
+        n = len(lags)
+        assert q.timed == n
+        for p, v in ((0.5, q.lag_p50), (0.9, q.lag_p90), (0.99, q.lag_p99)):
+            ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
