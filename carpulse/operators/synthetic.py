@@ -30,11 +30,15 @@ def generate_readings(
     ticks: int = 60,
     seed: int = 0,
     copies_per_chunk: int = COPIES_PER_CHUNK,
+    first_tick: int = 0,
 ) -> DataFrame:
-    """Readings for every cars row at each of ``ticks`` one-second ticks from ``start`` (UTC).
+    """Readings for every cars row at ticks ``first_tick`` .. ``first_tick + ticks - 1``,
+    tick ``t`` being ``start`` (UTC) plus ``t`` seconds.
 
     Speed, rpm and gear are independent uniform draws; ``event_id`` is a
-    reproducible identifier distinct across rows.  Rows: cars rows x ticks.
+    reproducible identifier distinct across rows and ticks, so consecutive
+    calls with advancing ``first_tick`` continue one another.  Rows: cars rows
+    x ticks.
     """
     groups = cars.select(*CAR_COLUMNS).groupBy(*CAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     n_chunks = F.ceil(F.col("_n") / F.lit(copies_per_chunk)).cast("int")
@@ -43,7 +47,8 @@ def generate_readings(
     first = F.col("_chunk") * F.lit(copies_per_chunk)
     last = F.least(F.col("_n"), first + F.lit(copies_per_chunk)) - 1
     copies = spread.select(*CAR_COLUMNS, F.explode(F.sequence(first, last)).alias("_copy"))
-    rows = copies.select(*CAR_COLUMNS, "_copy", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("_tick"))
+    tick_range = F.sequence(F.lit(first_tick), F.lit(first_tick + ticks - 1))
+    rows = copies.select(*CAR_COLUMNS, "_copy", F.explode(tick_range).alias("_tick"))
     keys = [*CAR_COLUMNS, "_copy", "_tick"]
     tick_time = F.timestamp_add("SECOND", F.col("_tick"), F.lit(start).cast("timestamp_ntz"))
     return rows.select(

@@ -3,12 +3,14 @@ restart drills."""
 
 from carpulse.streaming.jobs import (
     ChainPaths,
+    FleetFeed,
     SnapshotSink,
     color_transform,
     detection_transform,
     enrichment_transform,
     run_detection,
     run_enrichment,
+    run_fleet_feed,
     run_snapshots,
     run_summary,
     start_chain,
@@ -18,12 +20,14 @@ from carpulse.streaming.jobs import (
 
 __all__ = [
     "ChainPaths",
+    "FleetFeed",
     "SnapshotSink",
     "color_transform",
     "detection_transform",
     "enrichment_transform",
     "run_detection",
     "run_enrichment",
+    "run_fleet_feed",
     "run_snapshots",
     "run_summary",
     "start_chain",
