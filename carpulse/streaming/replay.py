@@ -71,6 +71,21 @@ def _micros(ts) -> int:
     return calendar.timegm(ts.utctimetuple()) * 1_000_000 + ts.microsecond
 
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster for a stateful replay.
+
+    A stateful query keeps the shuffle partition count it starts with as its
+    number of state-store partitions for its whole life, and every
+    micro-batch runs one task per state partition.  The replay session uses
+    no more partitions than the cluster has cores, nor more than ``spark``
+    asks for; the caller's own settings are left untouched.
+    """
+    session = spark.newSession()
+    asked = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", str(max(1, min(asked, spark.sparkContext.defaultParallelism))))
+    return session
+
+
 def empty_summary(spark: SparkSession, transform) -> DataFrame:
     """What a summary transform gives on no records at all."""
     return transform(spark.createDataFrame([], TOPIC_RECORD))
@@ -133,7 +148,8 @@ def alert_summary_stream(spark: SparkSession, root: str, console: bool = True) -
 
 def alerts_by_color_stream(spark: SparkSession, root: str, console: bool = False) -> DataFrame:
     """Running per-color alert counts over the alert capture: the final emission."""
-    return _snapshot_run(spark, "alerts_by_color", capture_stream(spark, root, ALERT_TABLE), color_transform, console)
+    session = state_session(spark)
+    return _snapshot_run(session, "alerts_by_color", capture_stream(session, root, ALERT_TABLE), color_transform, console)
 
 
 def chained_alert_summary(spark: SparkSession, root: str, console: bool = True) -> DataFrame:
@@ -160,15 +176,16 @@ def summary_windows_late(spark: SparkSession, root: str, portions: int = 24) ->
     that arrive after that are dropped, and windows still open when the replay
     ends are not emitted.
     """
-    run = scratch_dir(spark, "windows_late")
+    session = state_session(spark)
+    run = scratch_dir(session, "windows_late")
     topics = FileTransport(f"{run}/topics")
-    replay_capture(spark, capture(spark, root, ALERT_TABLE), topics, ALERT_TOPIC, portions)
+    replay_capture(session, capture(session, root, ALERT_TABLE), topics, ALERT_TOPIC, portions)
     out = f"{run}/windows"
-    result = window_transform(read_topic(spark, topics, ALERT_TOPIC, max_per_trigger=1))
+    result = window_transform(read_topic(session, topics, ALERT_TOPIC, max_per_trigger=1))
     q = (
         result.writeStream.format("parquet").outputMode("append").option("path", out)
         .option("checkpointLocation", f"{run}/checkpoints/windows").trigger(**DRAIN).start()
     )
     q.awaitTermination()
-    return spark.read.schema(result.schema).parquet(out)
+    return session.read.schema(result.schema).parquet(out)
 

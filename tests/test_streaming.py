@@ -103,3 +103,10 @@ def test_windows_late_replay_emits_only_closed_windows(spark, small):
     assert late
     for r in late:
         assert r.window_start in batch and r.num_of_rows <= batch[r.window_start]
+
+
+def test_state_session_leaves_caller_settings(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = replay.state_session(spark)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == min(int(before), spark.sparkContext.defaultParallelism)
