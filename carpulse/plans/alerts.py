@@ -45,9 +45,16 @@ def daily_alert_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduped_alert_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One-row alert summary counting each redelivered alert once."""
-    a = alert_records(spark, root, keep=["timestamp", "partition", "offset"])
-    return summarize_alerts(first_delivery(a, "event_id", keep_null_keys=True))
+    """One-row alert summary counting each redelivered alert once.
+
+    Alerts with equal event ids count once, as their first delivery; alerts
+    without an event id (including undecodable ones) each count.  Broker
+    records are unique by topic, partition and offset, which lets both kinds
+    go through one aggregation over a single read.
+    """
+    a = alert_records(spark, root, keep=["topic", "timestamp", "partition", "offset"])
+    first = first_delivery(a, "event_id", keep_null_keys=True, record_id=("topic", "partition", "offset"))
+    return summarize_alerts(first)
 
 
 def alerts_by_color(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,5 @@ def test_first_delivery_keeps_earliest(spark):
     assert got == {"a": "same time, lower partition", "b": "only"}
     kept = first_delivery(df, keep_null_keys=True).collect()
     assert sorted(r.note for r in kept) == ["no key 1", "no key 2", "only", "same time, lower partition"]
+    one_pass = first_delivery(df, keep_null_keys=True, record_id=("partition", "offset")).collect()
+    assert sorted(r.note for r in one_pass) == ["no key 1", "no key 2", "only", "same time, lower partition"]
