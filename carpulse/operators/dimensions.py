@@ -3,14 +3,14 @@ and the car profile that joins a car to its model and color."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import uniform_int
 from carpulse.schemas import CAR_COLORS, CAR_MODELS, CARS
+from carpulse.session import partitioned_snapshot
 from carpulse.sources.tables import load, preview, table_path, write_table
 
 # The original fleet's car models: (model_id, car_brand, car_model).
@@ -101,15 +101,18 @@ def car_profile(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFr
 
 @dataclass
 class Dimensions:
-    """The three static sides of enrichment."""
+    """The three static sides of enrichment, the car profile built from them,
+    and any snapshots derived from the profile for a running job."""
 
     cars: DataFrame
     models: DataFrame
     colors: DataFrame
     profile: DataFrame
+    derived: list[DataFrame] = field(default_factory=list)
 
     def unpersist(self) -> None:
-        self.profile.unpersist()
+        for df in [self.profile, *self.derived]:
+            df.unpersist()
 
 
 def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partitions: int | None = None) -> Dimensions:
@@ -129,5 +132,5 @@ def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partiti
     profile = car_profile(cars, models, colors)
     if cache:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        profile = profile.repartition(n, "car_id").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        profile = partitioned_snapshot(profile, n, "car_id")
     return Dimensions(cars, models, colors, profile)

@@ -3,12 +3,11 @@
 Readings are the large side and their ``car_id`` is skewed: one car may send
 a large share of all messages.  A plain shuffle join would send all of that
 car's rows to one task.  In batch, adaptive execution's skew join splits such
-a partition at run time.  Streaming micro-batches run without adaptive
-execution, so there ``hot_keys`` finds the heavy keys with a partially
-aggregated count (each map task sends one row per key it saw) and
-``salted_join`` spreads each hot key over several buckets, copying only the
-matching right-side rows into each bucket.  Results are exactly those of the
-plain inner join.
+a partition at run time.  Streaming micro-batches get no such split, so there
+``hot_keys`` finds the heavy keys with a partially aggregated count (each map
+task sends one row per key it saw) and ``salted_join`` spreads each hot key
+over several buckets, copying only the matching right-side rows into each
+bucket.  Results are exactly those of the plain inner join.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import expected_gear
+from carpulse.session import partitioned_snapshot
 
 # A key is hot when it has at least this many rows: roughly one task's worth.
 HOT_KEY_ROWS = 1_000_000
@@ -46,29 +46,48 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: in
     )
 
 
+def salt_left(left: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add the salt bucket of each left row: ``hash(row) mod salts`` for hot
+    keys, 0 otherwise.  Hashing the row's content keeps the choice stable when
+    a task is retried."""
+    h = F.broadcast(hot.select(key, _SALTS))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salt = F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))
+    return left.join(h, key, "left").withColumn(_SALT, salt).drop(_SALTS)
+
+
+def salt_right(right: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Copy each right row of a hot key once per salt bucket; cold rows get bucket 0."""
+    h = F.broadcast(hot.select(key, _SALTS))
+    buckets = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - F.lit(1)))
+    return right.join(h, key, "left").withColumn(_SALT, buckets).drop(_SALTS)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys across salt buckets.
 
-    A left row of a hot key goes to bucket ``hash(row) mod salts``; the hash
-    of the row's content keeps the choice stable when a task is retried.  Each
-    right row of a hot key is copied once per bucket.  Cold keys use bucket 0.
-    With ``hot`` None this is the plain join.
+    Each left row of a hot key goes to one bucket; each right row of a hot key
+    is copied into every bucket.  With ``hot`` None this is the plain join.
     """
     if hot is None:
         return left.join(right, key)
-    h = F.broadcast(hot.select(key, _SALTS))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    l = (
-        left.join(h, key, "left")
-        .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int")))
-        .drop(_SALTS)
-    )
-    r = (
-        right.join(h, key, "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - F.lit(1))))
-        .drop(_SALTS)
-    )
-    return l.join(r, [key, _SALT]).drop(_SALT)
+    return salt_left(left, key, hot).join(salt_right(right, key, hot), [key, _SALT]).drop(_SALT)
+
+
+def salted_side(right: DataFrame, key: str, hot: DataFrame | None, partitions: int) -> DataFrame:
+    """The right side of a long-running join, prepared once: salted for hot
+    keys, hash-partitioned on the join keys and snapshotted, so each
+    micro-batch shuffles only its own rows to meet it."""
+    if hot is None:
+        return partitioned_snapshot(right, partitions, key)
+    return partitioned_snapshot(salt_right(right, key, hot), partitions, key, _SALT)
+
+
+def join_prepared(left: DataFrame, prepared: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Join ``left`` to a side made by ``salted_side`` with the same ``hot``."""
+    if hot is None:
+        return left.join(prepared, key)
+    return salt_left(left, key, hot).join(prepared, [key, _SALT]).drop(_SALT)
 
 
 def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -115,3 +134,9 @@ def enrich(readings: DataFrame, profile: DataFrame, hot: DataFrame | None = None
     """
     r = readings.select(*READING_COLUMNS)
     return project_enriched(salted_join(r, profile, "car_id", hot))
+
+
+def enrich_prepared(readings: DataFrame, prepared: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``enrich`` against a car profile prepared once by ``salted_side``."""
+    r = readings.select(*READING_COLUMNS)
+    return project_enriched(join_prepared(r, prepared, "car_id", hot))

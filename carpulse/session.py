@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Broker connector for Spark 4.1 on Scala 2.13.
 KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2"
@@ -139,3 +142,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/carpulse/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def partitioned_snapshot(df: DataFrame, partitions: int, *cols: str | Column) -> DataFrame:
+    """Hash-partition ``df`` by ``cols``, write it once to the checkpoint folder,
+    and keep it in memory and on disk.
+
+    A join on ``cols`` then shuffles only its other side, provided that side is
+    shuffled into the same number of partitions.  The snapshot cuts the lineage:
+    a lost block is rebuilt from the checkpoint files, not from sources that
+    may have changed.  It is planned without adaptive execution, whose plan
+    wrapper would otherwise hide the hash partitioning from later joins.
+    """
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        snap = df.repartition(partitions, *cols).checkpoint(eager=True)
+    return snap.persist(StorageLevel.MEMORY_AND_DISK)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carpulse.functions.columns import MAX_RPM, MAX_SPEED, SUMMARY_COLORS
 from carpulse.operators.alerts import detect_alerts
 from carpulse.operators.dimensions import Dimensions
-from carpulse.operators.enrichment import enrich
+from carpulse.operators.enrichment import enrich, enrich_prepared, salted_side
 from carpulse.operators.synthetic import generate_readings
 from carpulse.operators.summary import WATERMARK_DELAY, by_color, summarize_alerts, summarize_windows, with_event_time
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC, READING, SENSOR_TOPIC
@@ -78,13 +78,20 @@ def run_enrichment(
     """Start enrichment: append enriched messages to ``topic`` as data arrives.
 
     ``hot`` (from ``hot_keys``, bounded in size) names cars to salt in the
-    join, since micro-batches run without adaptive skew handling.  It is
-    materialized once, at start, into the checkpoint folder, so micro-batches
-    reuse it instead of recomputing it.
+    join, since adaptive skew-join splitting does not apply to micro-batches.
+    It is materialized once, at start, into the checkpoint folder, and the car
+    profile is salted, hash-partitioned and snapshotted once for it, so each
+    micro-batch only shuffles its own readings.
     """
-    if hot is not None:
+    if hot is None:
+        transform = enrichment_transform(records, dims)
+    else:
         hot = hot.checkpoint(eager=True)
-    return write_topic(enrichment_transform(records, dims, hot), sink, topic, checkpoint, trigger, "append", "enrichment")
+        partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        prepared = salted_side(dims.profile, "car_id", hot, partitions)
+        dims.derived.append(prepared)
+        transform = encode_json(enrich_prepared(decode_json(records, READING), prepared, hot))
+    return write_topic(transform, sink, topic, checkpoint, trigger, "append", "enrichment")
 
 
 def run_detection(

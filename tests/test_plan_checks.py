@@ -6,10 +6,14 @@ import io
 
 import pytest
 
-from carpulse.operators.dimensions import car_colors, car_models, car_profile
-from carpulse.operators.enrichment import enrich
+from carpulse.operators.dimensions import car_colors, car_models, car_profile, load_dimensions
+from carpulse.operators.enrichment import enrich, hot_keys
 from carpulse.plans import alerts, dimensions, enriched, sensors, topics
+from carpulse.plans.inputs import sensor_readings
 from carpulse.schemas import CARS, READING
+from carpulse.session import scratch_dir
+from carpulse.sources.topics import FileTransport, capture_stream
+from carpulse.streaming.jobs import run_enrichment
 
 
 def plan_text(df, mode="formatted"):
@@ -89,3 +93,23 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_broker_time_filter_reaches_the_scan(spark, small):
     text = plan_text(sensors.enrich_from_time(spark, small, "2026-03-04 00:00:00"))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in text
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_stream_shuffles_only_its_own_readings(spark, small, salted):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with conf(spark, **settings):
+        run = scratch_dir(spark, "copartition")
+        dims = load_dimensions(spark, small, cache=True)
+        hot = hot_keys(sensor_readings(spark, small), "car_id", min_rows=20) if salted else None
+        q = run_enrichment(capture_stream(spark, small, "sensor_messages"), dims, FileTransport(f"{run}/t"), f"{run}/c",
+                           trigger={"availableNow": True}, hot=hot)
+        q.awaitTermination()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            q.explain()
+        dims.unpersist()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final
+    assert final.count("Exchange hashpartitioning(car_id") == 1
+    assert "InMemoryTableScan" in final
