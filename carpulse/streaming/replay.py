@@ -92,7 +92,8 @@ def empty_summary(spark: SparkSession, transform) -> DataFrame:
 
 
 def _dims(spark: SparkSession, root: str):
-    return load_dimensions(spark, root, cache=True)
+    # Enrichment with hot cars snapshots its own salted copy of the profile.
+    return load_dimensions(spark, root)
 
 
 def _hot_from_capture(spark: SparkSession, root: str) -> DataFrame:
