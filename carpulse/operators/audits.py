@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 from carpulse.functions.columns import all_null, lag_micros, parse_event_time
 
 DROP_REASONS = ("enriched", "null_car_id", "unknown_car", "unknown_model", "unknown_color")
-CAR_CHECKS = (
-    "null_car_id",
-    "null_driver_id",
-    "null_model_id",
-    "null_color_id",
-    "repeated_car_id",
-    "conflicting_car_id",
-    "unknown_model_id",
-    "unknown_color_id",
-)
 # Lateness beyond which a record misses a 15-minute watermark, in microseconds.
 LATE_MICROS = 15 * 60 * 1_000_000
 

@@ -102,16 +102,26 @@ def read_topic(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = True,
     max_per_trigger: int | None = None,
+    starting_timestamp_ms: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a topic as a stream of broker records."""
+    """Subscribe to a topic as a stream of broker records.
+
+    With ``starting_timestamp_ms`` each partition starts at its first record
+    whose broker time is at or after it (epoch milliseconds), as when
+    replaying after a lost checkpoint.
+    """
     if isinstance(transport, KafkaTransport):
         opts = transport.read_options(topic, starting_offsets, fail_on_data_loss,
+                                      starting_timestamp_ms=starting_timestamp_ms,
                                       max_offsets_per_trigger=max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(transport.path(topic))
+    records = reader.parquet(transport.path(topic))
+    if starting_timestamp_ms is not None:
+        records = records.where(F.col("timestamp") >= F.timestamp_millis(F.lit(starting_timestamp_ms)))
+    return records
 
 
 def read_topic_batch(spark: SparkSession, transport: Transport, topic: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from carpulse.operators.alerts import audit_categories, detect_alerts, rule_breakdown
 from carpulse.operators.dimensions import car_colors, car_models, car_profile, generate_cars
-from carpulse.operators.enrichment import enrich, hot_keys, join_cars, join_colors, join_models, salted_join
+from carpulse.operators.enrichment import enrich, hot_keys, join_cars, join_colors, join_models
 from carpulse.operators.summary import summarize_alerts
 from carpulse.schemas import CARS, ENRICHED, READING
 from tests.helpers import bag, expected_gear, keep_all, keep_any, rule_values

@@ -1,4 +1,5 @@
 import contextlib
+import datetime as dt
 import io
 import time
 
@@ -109,3 +110,21 @@ def test_chain_runs_concurrently_until_stopped(spark, small):
         dims.unpersist()
     assert read_topic(spark, topics, ALERT_TOPIC).isStreaming
     assert tuple(summarize_alerts(sensors.alerts_all(spark, small)).first()) == expected
+
+
+def test_stream_from_broker_time(spark, small):
+    run = scratch_dir(spark, "from_time")
+    topics = FileTransport(f"{run}/topics")
+    raw = capture(spark, small, "sensor_messages")
+    replay_capture(spark, raw, topics, SENSOR_TOPIC, portions=3)
+    times = sorted(r.timestamp for r in raw.select("timestamp").collect())
+    cut = times[len(times) // 2]
+    cut_ms = int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    stream = read_topic(spark, topics, SENSOR_TOPIC, starting_timestamp_ms=cut_ms)
+    out = f"{run}/out"
+    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{run}/chk")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out).count()
+    assert got == raw.where(F.col("timestamp") >= F.timestamp_millis(F.lit(cut_ms))).count()
+    assert 0 < got < raw.count()
