@@ -34,6 +34,9 @@ from carpulse.streaming.jobs import (
 )
 
 DRAIN = {"availableNow": True}
+# Capture files per micro-batch in a replay: progress is committed batch by
+# batch, so a failure repeats one batch rather than the whole capture.
+FILES_PER_BATCH = 1000
 
 
 def replay_capture(
@@ -102,11 +105,13 @@ def _hot_from_capture(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
     """Enrichment run as a stream over the raw sensor capture; its published
-    messages decoded back.  Dimensions are read once, when the job starts."""
+    messages decoded back.  Dimensions are read once, when the job starts;
+    hot cars are counted on the capture first (one extra read of ``car_id``)
+    and salted in the join."""
     run = scratch_dir(spark, "enrich_stream")
     topics = FileTransport(f"{run}/topics")
     dims = _dims(spark, root)
-    q = run_enrichment(capture_stream(spark, root, SENSOR_TABLE), dims, topics, f"{run}/checkpoints/enrichment",
+    q = run_enrichment(capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH), dims, topics, f"{run}/checkpoints/enrichment",
                        trigger=DRAIN, hot=_hot_from_capture(spark, root))
     q.awaitTermination()
     dims.unpersist()
@@ -116,7 +121,7 @@ def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
 def _detect(spark: SparkSession, root: str, match: str) -> DataFrame:
     run = scratch_dir(spark, f"detect_{match}")
     topics = FileTransport(f"{run}/topics")
-    q = run_detection(capture_stream(spark, root, ENRICHED_TABLE), topics, f"{run}/checkpoints/detection",
+    q = run_detection(capture_stream(spark, root, ENRICHED_TABLE, FILES_PER_BATCH), topics, f"{run}/checkpoints/detection",
                       match=match, trigger=DRAIN)
     q.awaitTermination()
     return decode_json(read_topic_batch(spark, topics, ALERT_TOPIC), ENRICHED)
@@ -144,13 +149,13 @@ def _snapshot_run(spark: SparkSession, name: str, records: DataFrame, transform,
 
 def alert_summary_stream(spark: SparkSession, root: str, console: bool = True) -> DataFrame:
     """The running alert summary over the alert capture: its final emission."""
-    return _snapshot_run(spark, "alert_summary", capture_stream(spark, root, ALERT_TABLE), summary_transform, console)
+    return _snapshot_run(spark, "alert_summary", capture_stream(spark, root, ALERT_TABLE, FILES_PER_BATCH), summary_transform, console)
 
 
 def alerts_by_color_stream(spark: SparkSession, root: str, console: bool = False) -> DataFrame:
     """Running per-color alert counts over the alert capture: the final emission."""
     session = state_session(spark)
-    return _snapshot_run(session, "alerts_by_color", capture_stream(session, root, ALERT_TABLE), color_transform, console)
+    return _snapshot_run(session, "alerts_by_color", capture_stream(session, root, ALERT_TABLE, FILES_PER_BATCH), color_transform, console)
 
 
 def chained_alert_summary(spark: SparkSession, root: str, console: bool = True) -> DataFrame:
@@ -161,7 +166,7 @@ def chained_alert_summary(spark: SparkSession, root: str, console: bool = True)
     for topic in (ENRICHED_TOPIC, ALERT_TOPIC):
         ensure_topic(spark, topics, topic)
     dims = _dims(spark, root)
-    run_enrichment(capture_stream(spark, root, SENSOR_TABLE), dims, topics, f"{run}/checkpoints/enrichment",
+    run_enrichment(capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH), dims, topics, f"{run}/checkpoints/enrichment",
                    trigger=DRAIN, hot=_hot_from_capture(spark, root)).awaitTermination()
     dims.unpersist()
     run_detection(read_topic(spark, topics, ENRICHED_TOPIC), topics, f"{run}/checkpoints/detection",
