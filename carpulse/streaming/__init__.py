@@ -16,6 +16,7 @@ from carpulse.streaming.jobs import (
     start_chain,
     summary_transform,
     window_transform,
+    write_console,
 )
 
 __all__ = [
@@ -33,4 +34,5 @@ __all__ = [
     "start_chain",
     "summary_transform",
     "window_transform",
+    "write_console",
 ]

@@ -106,6 +106,28 @@ def run_detection(
     return write_topic(detection_transform(records, match), sink, topic, checkpoint, trigger, "append", "detection")
 
 
+def write_console(
+    df: DataFrame,
+    output_mode: str = "complete",
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that prints each micro-batch's result to the console.
+
+    Without ``checkpoint`` Spark keeps the state in a temporary folder, so a
+    restart starts over.
+    """
+    w = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    if query_name:
+        w = w.queryName(query_name)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 def run_summary(
     records: DataFrame,
     checkpoint: str | None = None,
@@ -115,10 +137,7 @@ def run_summary(
     """Start the running summary, printing the whole summary to the console
     every minute (``complete`` mode).  With ``checkpoint`` the totals survive
     a restart instead of being recounted."""
-    w = summary_transform(records, colors).writeStream.format("console").outputMode("complete").option("truncate", "false")
-    if checkpoint:
-        w = w.option("checkpointLocation", checkpoint)
-    return w.queryName("summary").trigger(**(trigger or SUMMARY_TRIGGER)).start()
+    return write_console(summary_transform(records, colors), "complete", trigger or SUMMARY_TRIGGER, checkpoint, "summary")
 
 
 class SnapshotSink:

@@ -13,7 +13,7 @@ from carpulse.schemas import ALERT_TOPIC, SENSOR_TOPIC
 from carpulse.session import KAFKA_PACKAGE, S3A_PACKAGE, ClusterSettings, ObjectStore, checkpoint_root, scratch_dir, session_options
 from carpulse.sources import KafkaTransport, preview, read_table, table_path
 from carpulse.sources.topics import FileTransport, capture, read_topic, read_topic_batch
-from carpulse.streaming import ChainPaths, SnapshotSink, start_chain
+from carpulse.streaming import ChainPaths, SnapshotSink, run_summary, start_chain
 from carpulse.streaming.replay import replay_capture
 
 
@@ -128,3 +128,15 @@ def test_stream_from_broker_time(spark, small):
     got = spark.read.parquet(out).count()
     assert got == raw.where(F.col("timestamp") >= F.timestamp_millis(F.lit(cut_ms))).count()
     assert 0 < got < raw.count()
+
+
+def test_console_summary_runs_to_the_console_sink(spark, small):
+    run = scratch_dir(spark, "console")
+    topics = FileTransport(f"{run}/topics")
+    alerts = capture(spark, small, "alert_messages")
+    replay_capture(spark, alerts, topics, ALERT_TOPIC)
+    q = run_summary(read_topic(spark, topics, ALERT_TOPIC), f"{run}/chk", {"availableNow": True})
+    q.awaitTermination()
+    progress = q.recentProgress
+    assert "Console" in progress[-1]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in progress) == alerts.count()
