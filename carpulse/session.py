@@ -51,9 +51,15 @@ class ObjectStore:
 
 @dataclass(frozen=True)
 class ClusterSettings:
-    """Settings sized for large inputs; the defaults suit a cluster, tests shrink them."""
+    """Settings sized for large inputs; the defaults suit a cluster, tests shrink them.
 
-    shuffle_partitions: int = 2000
+    ``shuffle_partitions`` is sized for the largest shuffle (tens of terabytes
+    of decoded readings at about 1 GB per partition): adaptive execution
+    coalesces the partitions of smaller shuffles, but never splits a stage
+    into more partitions than it started with.
+    """
+
+    shuffle_partitions: int = 20000
     max_partition_bytes: str = "256m"
     advisory_partition_bytes: str = "256m"
     skew_factor: float = 4.0
@@ -75,6 +81,7 @@ class ClusterSettings:
             "spark.sql.autoBroadcastJoinThreshold": self.broadcast_threshold_bytes,
             "spark.sql.streaming.stateStore.providerClass":
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.ui.enabled": "false",
         }
         opts.update(self.extra)
