@@ -23,7 +23,7 @@ from carpulse.sources.messages import decode_json
 from carpulse.sources.tables import table_path, write_table
 from carpulse.sources.topics import FileTransport, capture, read_topic, read_topic_batch
 from carpulse.streaming.jobs import SnapshotSink, run_detection, run_enrichment, run_snapshots, summary_transform
-from carpulse.streaming.replay import DRAIN, empty_summary, replay_capture
+from carpulse.streaming.replay import DRAIN, final_emission, replay_capture
 
 PORTIONS = 4
 STOP_AFTER = 2
@@ -71,14 +71,12 @@ def alert_summary_restart(spark: SparkSession, root: str, portions: int = PORTIO
     sink = SnapshotSink(f"{run}/snapshots", console=True)
     checkpoint = f"{run}/checkpoints/summary"
     _deliver(spark, root, ALERT_TABLE, topics, ALERT_TOPIC, 0, stop_after, portions)
-    ran = False
     for phase in range(2):
         q = run_snapshots(summary_transform(read_topic(spark, topics, ALERT_TOPIC)), sink, checkpoint, DRAIN, "summary")
         q.awaitTermination()
-        ran = ran or q.lastProgress is not None
         if phase == 0:
             _deliver(spark, root, ALERT_TABLE, topics, ALERT_TOPIC, stop_after, None, portions)
-    return sink.latest(spark) if ran else empty_summary(spark, summary_transform)
+    return final_emission(spark, sink, summary_transform)
 
 
 def _snapshot_dimensions(dims: Dimensions | dict[str, DataFrame], folder: str) -> None:

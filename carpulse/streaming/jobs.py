@@ -195,16 +195,18 @@ def start_chain(
     summary_sink: SnapshotSink | None = None,
     raw_records: DataFrame | None = None,
     trigger: dict | None = None,
+    hot: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start enrichment, detection and the summary together, linked by topics.
 
     The three run concurrently until stopped (``spark.streams.awaitAnyTermination``).
-    ``raw_records`` replaces the raw sensor topic, e.g. with a capture.
+    ``raw_records`` replaces the raw sensor topic, e.g. with a capture; ``hot``
+    names cars to salt in enrichment.
     """
     for topic in (ENRICHED_TOPIC, ALERT_TOPIC):
         ensure_topic(spark, transport, topic)
     raw = raw_records if raw_records is not None else read_topic(spark, transport, SENSOR_TOPIC, fail_on_data_loss=False)
-    q1 = run_enrichment(raw, dims, transport, checkpoints.enrichment, trigger=trigger)
+    q1 = run_enrichment(raw, dims, transport, checkpoints.enrichment, trigger=trigger, hot=hot)
     q2 = run_detection(read_topic(spark, transport, ENRICHED_TOPIC), transport, checkpoints.detection, trigger=trigger)
     alerts = read_topic(spark, transport, ALERT_TOPIC)
     if summary_sink is None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import calendar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,13 @@ from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
 from carpulse.sources.topics import FileTransport, capture, capture_stream, ensure_topic, read_topic, read_topic_batch
 from carpulse.streaming.jobs import (
+    ChainPaths,
     SnapshotSink,
     color_transform,
     run_detection,
     run_enrichment,
     run_snapshots,
+    start_chain,
     summary_transform,
     window_transform,
 )
@@ -137,14 +140,21 @@ def detect_alerts_any_stream(spark: SparkSession, root: str) -> DataFrame:
     return _detect(spark, root, "any")
 
 
+def final_emission(spark: SparkSession, sink: SnapshotSink, transform) -> DataFrame:
+    """The last emission in ``sink``, or what ``transform`` gives on no
+    records when the query never emitted (its snapshot folder is absent)."""
+    try:
+        return sink.latest(spark)
+    except AnalysisException:
+        return empty_summary(spark, transform)
+
+
 def _snapshot_run(spark: SparkSession, name: str, records: DataFrame, transform, console: bool) -> DataFrame:
     run = scratch_dir(spark, name)
     sink = SnapshotSink(f"{run}/snapshots", console=console)
     q = run_snapshots(transform(records), sink, f"{run}/checkpoints/{name}", DRAIN, name)
     q.awaitTermination()
-    if q.lastProgress is None:
-        return empty_summary(spark, transform)
-    return sink.latest(spark)
+    return final_emission(spark, sink, transform)
 
 
 def alert_summary_stream(spark: SparkSession, root: str, console: bool = True) -> DataFrame:
@@ -159,19 +169,29 @@ def alerts_by_color_stream(spark: SparkSession, root: str, console: bool = False
 
 
 def chained_alert_summary(spark: SparkSession, root: str, console: bool = True) -> DataFrame:
-    """Enrichment, all-rule detection and the summary chained through topics,
-    drained stage by stage from the raw sensor capture; the final summary."""
+    """Enrichment, all-rule detection and the summary running together as one
+    chain linked by file topics, fed the raw sensor capture; the final summary.
+
+    All three stages run concurrently.  Each is waited on in turn until it has
+    processed everything its upstream delivered (``processAllAvailable``),
+    then all three are stopped.
+    """
     run = scratch_dir(spark, "chain")
     topics = FileTransport(f"{run}/topics")
-    for topic in (ENRICHED_TOPIC, ALERT_TOPIC):
-        ensure_topic(spark, topics, topic)
     dims = _dims(spark, root)
-    run_enrichment(capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH), dims, topics, f"{run}/checkpoints/enrichment",
-                   trigger=DRAIN, hot=_hot_from_capture(spark, root)).awaitTermination()
-    dims.unpersist()
-    run_detection(read_topic(spark, topics, ENRICHED_TOPIC), topics, f"{run}/checkpoints/detection",
-                  trigger=DRAIN).awaitTermination()
-    return _snapshot_run(spark, "chain_summary", read_topic(spark, topics, ALERT_TOPIC), summary_transform, console)
+    sink = SnapshotSink(f"{run}/snapshots", console=console)
+    paths = ChainPaths(f"{run}/checkpoints/enrichment", f"{run}/checkpoints/detection", f"{run}/checkpoints/summary")
+    queries = start_chain(spark, topics, dims, paths, sink,
+                          raw_records=capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH),
+                          trigger={"processingTime": "1 second"}, hot=_hot_from_capture(spark, root))
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+        dims.unpersist()
+    return final_emission(spark, sink, summary_transform)
 
 
 def summary_windows_late(spark: SparkSession, root: str, portions: int = 24) -> DataFrame:

@@ -110,3 +110,11 @@ def test_state_session_leaves_caller_settings(spark):
     session = replay.state_session(spark)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert int(session.conf.get("spark.sql.shuffle.partitions")) == min(int(before), spark.sparkContext.defaultParallelism)
+
+
+def test_summary_of_an_empty_topic(spark):
+    topics = FileTransport(scratch_dir(spark, "empty") + "/topics")
+    publish(spark.createDataFrame([], "value string"), topics, ALERT_TOPIC)
+    sink = SnapshotSink(scratch_dir(spark, "empty_sink"))
+    run_snapshots(summary_transform(read_topic(spark, topics, ALERT_TOPIC)), sink, sink.path + "_chk", DRAIN).awaitTermination()
+    assert tuple(replay.final_emission(spark, sink, summary_transform).first()) == (0, None, None, None, None, None, None)
