@@ -12,7 +12,7 @@ from carpulse.functions.columns import SUMMARY_COLORS, parse_event_time, utc_dat
 from carpulse.operators.alerts import audit_categories
 from carpulse.operators.dedupe import first_delivery
 from carpulse.operators.summary import by_color, color_counts, summarize_alerts, summarize_days, summarize_windows
-from carpulse.plans.inputs import alert_records
+from carpulse.plans.inputs import ALERT_TABLE, EVENT_TS_SQL, SUMMARY_MEASURES_SQL, alert_records, decoded_sql
 from carpulse.schemas import ENRICHED
 
 # Precision of the distinct-car sketch: 2^14 buckets, about 0.8% error, and
@@ -132,3 +132,115 @@ def approx_alerting_cars(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -
 def hourly_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     """Alert summary per UTC hour of event time, for dashboards finer than a day."""
     return summarize_windows(_timed_alerts(spark, root), "1 hour")
+
+
+# DuckDB statements of the queries above, over the captures registered as
+# views under their table names; the tests compare each query with them.
+_ALERTS = decoded_sql(ALERT_TABLE)
+_TIMED_ALERTS = f"(SELECT *, {EVENT_TS_SQL} AS event_ts FROM {_ALERTS} AS a)"
+
+DECODE_ALERT_MESSAGES_SQL = f"SELECT * FROM {_ALERTS} AS a"
+
+SUMMARY_TUMBLING_SQL = f"""
+SELECT time_bucket(INTERVAL '15 minutes', event_ts) AS window_start,
+       time_bucket(INTERVAL '15 minutes', event_ts) + INTERVAL '15 minutes' AS window_end,
+       {SUMMARY_MEASURES_SQL}
+FROM {_TIMED_ALERTS} AS t
+WHERE event_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUMMARY_SLIDING_SQL = f"""
+SELECT window_start, window_start + INTERVAL '15 minutes' AS window_end, {SUMMARY_MEASURES_SQL}
+FROM (SELECT *, time_bucket(INTERVAL '1 minute', event_ts) - to_minutes(CAST(step AS BIGINT)) AS window_start
+      FROM {_TIMED_ALERTS} AS t, range(15) AS steps(step)
+      WHERE event_ts IS NOT NULL) AS w
+GROUP BY 1, 2
+"""
+
+DAILY_ALERT_SUMMARY_SQL = f"""
+SELECT CAST(event_ts AS DATE) AS event_date, {SUMMARY_MEASURES_SQL}
+FROM {_TIMED_ALERTS} AS t
+WHERE event_ts IS NOT NULL
+GROUP BY 1
+"""
+
+HOURLY_ALERT_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', event_ts) AS window_start, date_trunc('hour', event_ts) + INTERVAL '1 hour' AS window_end,
+       {SUMMARY_MEASURES_SQL}
+FROM {_TIMED_ALERTS} AS t
+WHERE event_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DEDUPED_ALERT_SUMMARY_SQL = f"""
+SELECT {SUMMARY_MEASURES_SQL}
+FROM (SELECT *, CASE WHEN event_id IS NULL THEN 1
+                     ELSE row_number() OVER (PARTITION BY event_id ORDER BY "timestamp", "partition", "offset") END AS n
+      FROM {decoded_sql(ALERT_TABLE, keep=("timestamp", "partition", "offset"))} AS a) AS ranked
+WHERE n = 1
+"""
+
+ALERTS_BY_COLOR_SQL = f"""
+SELECT lower(color_name) AS color, CAST(count(*) AS BIGINT) AS alerts,
+       max(speed) AS maximum_speed, max(gear) AS maximum_gear, max(rpm) AS maximum_rpm
+FROM {_ALERTS} AS a
+GROUP BY 1
+"""
+
+ALERTS_BY_BRAND_MODEL_SQL = f"""
+SELECT brand_name, model_name, CAST(count(*) AS BIGINT) AS alerts, CAST(count(DISTINCT car_id) AS BIGINT) AS cars,
+       max(speed) AS maximum_speed
+FROM {_ALERTS} AS a
+GROUP BY brand_name, model_name
+"""
+
+ALERTS_BY_DRIVER_SQL = f"""
+SELECT driver_id, CAST(count(*) AS BIGINT) AS alerts, CAST(count(DISTINCT car_id) AS BIGINT) AS cars,
+       max(speed) AS maximum_speed, max(rpm) AS maximum_rpm
+FROM {_ALERTS} AS a
+WHERE driver_id IS NOT NULL
+GROUP BY driver_id
+"""
+
+ALERTS_BY_CAR_SQL = f"""
+SELECT car_id, CAST(count(*) AS BIGINT) AS alerts, min(event_ts) AS first_alert, max(event_ts) AS last_alert,
+       max(speed) AS maximum_speed, max(rpm) AS maximum_rpm
+FROM {_TIMED_ALERTS} AS t
+WHERE car_id IS NOT NULL
+GROUP BY car_id
+"""
+
+TOP_ALERTING_CARS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, car_id) AS INTEGER) AS rank, car_id, alerts
+FROM (SELECT car_id, CAST(count(*) AS BIGINT) AS alerts FROM {_ALERTS} AS a
+      WHERE car_id IS NOT NULL GROUP BY car_id) AS c
+ORDER BY alerts DESC, car_id
+LIMIT 10
+"""
+
+ALERT_SUMMARY_COLORS_SQL = f"""
+SELECT color, CAST((SELECT sum(CASE WHEN lower(color_name) = color THEN 1 ELSE 0 END) FROM {_ALERTS} AS a) AS BIGINT)
+       AS alerts
+FROM (VALUES ('black'), ('white'), ('silver')) AS listed(color)
+"""
+
+ALERT_RULE_AUDIT_SQL = f"""
+WITH rules AS (
+    SELECT *, speed > 120 AS s, rpm > 6000 AS r, gear <> expected_gear AS g FROM {_ALERTS} AS a
+), tagged AS (
+    SELECT CASE
+        WHEN event_id IS NULL AND event_time IS NULL AND car_id IS NULL AND speed IS NULL AND rpm IS NULL
+             AND gear IS NULL AND expected_gear IS NULL AND driver_id IS NULL AND brand_name IS NULL
+             AND model_name IS NULL AND color_name IS NULL THEN 'undecodable'
+        WHEN s AND r AND g THEN 'all_rules'
+        WHEN coalesce(s, false) OR coalesce(r, false) OR coalesce(g, false) THEN 'some_rules'
+        WHEN s IS NOT NULL AND r IS NOT NULL AND g IS NOT NULL THEN 'no_rule'
+        ELSE 'undetermined' END AS category
+    FROM rules
+)
+SELECT c.category, CAST(count(t.category) AS BIGINT) AS records
+FROM (VALUES ('undecodable'), ('all_rules'), ('some_rules'), ('no_rule'), ('undetermined')) AS c(category)
+LEFT JOIN tagged AS t ON t.category = c.category
+GROUP BY c.category
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carpulse.plans.inputs import enriched_records
+from carpulse.plans.inputs import ENRICHED_TABLE, decoded_sql, enriched_records
 from carpulse.schemas import READING
 from carpulse.sources.messages import conform, encode_json
 
@@ -22,3 +22,10 @@ def encode_enriched_messages(spark: SparkSession, root: str) -> DataFrame:
 def conform_readings(spark: SparkSession, root: str) -> DataFrame:
     """Decoded enriched rows reduced to the reading schema's columns, uncast."""
     return conform(enriched_records(spark, root), READING)
+
+
+# DuckDB statements of the queries above, over the enriched capture registered
+# as a view under its table name; the tests compare each query with them.
+DECODE_ENRICHED_MESSAGES_SQL = f"SELECT * FROM {decoded_sql(ENRICHED_TABLE)} AS e"
+
+CONFORM_READINGS_SQL = f"SELECT event_id, event_time, car_id, speed, rpm, gear FROM {decoded_sql(ENRICHED_TABLE)} AS e"

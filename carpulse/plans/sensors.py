@@ -19,7 +19,16 @@ from carpulse.operators.enrichment import join_cars as join_cars_op
 from carpulse.operators.enrichment import join_colors as join_colors_op
 from carpulse.operators.enrichment import join_models as join_models_op
 from carpulse.operators.summary import summarize_alerts
-from carpulse.plans.inputs import dimensions, enriched_readings, sensor_readings
+from carpulse.plans.inputs import (
+    ENRICHED_READINGS_SQL,
+    EVENT_TS_SQL,
+    SENSOR_TABLE,
+    SUMMARY_MEASURES_SQL,
+    decoded_sql,
+    dimensions,
+    enriched_readings,
+    sensor_readings,
+)
 from carpulse.sources.messages import decode_json
 from carpulse.sources.topics import capture
 from carpulse.schemas import READING
@@ -195,3 +204,61 @@ def driver_alert_rate(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(rules_any()).alias("alerts_any"),
     )
     return agg.withColumn("alert_rate", F.col("alerts_all") / F.col("readings"))
+
+
+# DuckDB statements of the queries above, over the captures and dimensions
+# registered as views under their table names; the tests compare each query
+# with its statement.
+DECODE_SENSOR_MESSAGES_SQL = f"SELECT * FROM {decoded_sql(SENSOR_TABLE)} AS r"
+
+EXPECTED_GEAR_SQL = f"""
+SELECT event_id, speed, CAST(round(speed / 30) AS INTEGER) AS expected_gear
+FROM {decoded_sql(SENSOR_TABLE)} AS r
+"""
+
+EVENT_TIME_PARSE_SQL = f"""
+SELECT event_id, event_time, {EVENT_TS_SQL} AS event_ts
+FROM {decoded_sql(SENSOR_TABLE)} AS r
+"""
+
+CAR_SPEED_PROFILE_SQL = f"""
+SELECT car_id, CAST(count(*) AS BIGINT) AS readings, max(speed) AS max_speed, max(rpm) AS max_rpm,
+       max(gear) AS max_gear, avg(speed) AS avg_speed
+FROM {decoded_sql(SENSOR_TABLE)} AS r
+WHERE car_id IS NOT NULL
+GROUP BY car_id
+"""
+
+DEDUPE_READINGS_SQL = f"""
+SELECT event_id, event_time, car_id, speed, rpm, gear, "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY "timestamp", "partition", "offset") AS n
+      FROM {decoded_sql(SENSOR_TABLE, keep=("timestamp", "partition", "offset"))} AS r
+      WHERE event_id IS NOT NULL) AS ranked
+WHERE n = 1
+"""
+
+ENRICH_READINGS_SQL = f"SELECT * FROM {ENRICHED_READINGS_SQL} AS e"
+
+ALERTS_ALL_SQL = f"""
+SELECT * FROM {ENRICHED_READINGS_SQL} AS e
+WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear
+"""
+
+ALERTS_ANY_SQL = f"""
+SELECT * FROM {ENRICHED_READINGS_SQL} AS e
+WHERE speed > 120 OR rpm > 6000 OR gear <> expected_gear
+"""
+
+ALERT_SUMMARY_SQL = f"SELECT {SUMMARY_MEASURES_SQL} FROM ({ALERTS_ALL_SQL}) AS a"
+
+ALERT_SUMMARY_ANY_SQL = f"SELECT {SUMMARY_MEASURES_SQL} FROM ({ALERTS_ANY_SQL}) AS a"
+
+GEAR_MISMATCH_BY_MODEL_SQL = f"""
+SELECT brand_name, model_name, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE gear IS NOT NULL AND expected_gear IS NOT NULL) AS BIGINT) AS compared,
+       CAST(count(*) FILTER (WHERE gear <> expected_gear) AS BIGINT) AS mismatches,
+       CAST(count(*) FILTER (WHERE gear <> expected_gear) AS DOUBLE)
+           / NULLIF(count(*) FILTER (WHERE gear IS NOT NULL AND expected_gear IS NOT NULL), 0) AS mismatch_share
+FROM {ENRICHED_READINGS_SQL} AS e
+GROUP BY brand_name, model_name
+"""

@@ -7,10 +7,36 @@ from collections import Counter
 import duckdb
 import pytest
 
-from carpulse.plans import dimensions, topics
+from carpulse.plans import alerts, dimensions, enriched, sensors, topics
 
 TABLES = ("car_models", "car_colors", "cars", "sensor_messages", "enriched_messages", "alert_messages")
 CASES = [
+    (sensors.decode_sensor_messages, sensors.DECODE_SENSOR_MESSAGES_SQL),
+    (sensors.expected_gear, sensors.EXPECTED_GEAR_SQL),
+    (sensors.event_time_parse, sensors.EVENT_TIME_PARSE_SQL),
+    (sensors.car_speed_profile, sensors.CAR_SPEED_PROFILE_SQL),
+    (sensors.dedupe_readings, sensors.DEDUPE_READINGS_SQL),
+    (sensors.enrich_readings, sensors.ENRICH_READINGS_SQL),
+    (sensors.alerts_all, sensors.ALERTS_ALL_SQL),
+    (sensors.alerts_any, sensors.ALERTS_ANY_SQL),
+    (sensors.alert_summary, sensors.ALERT_SUMMARY_SQL),
+    (sensors.alert_summary_any, sensors.ALERT_SUMMARY_ANY_SQL),
+    (sensors.gear_mismatch_by_model, sensors.GEAR_MISMATCH_BY_MODEL_SQL),
+    (alerts.decode_alert_messages, alerts.DECODE_ALERT_MESSAGES_SQL),
+    (alerts.summary_tumbling, alerts.SUMMARY_TUMBLING_SQL),
+    (alerts.summary_sliding, alerts.SUMMARY_SLIDING_SQL),
+    (alerts.daily_alert_summary, alerts.DAILY_ALERT_SUMMARY_SQL),
+    (alerts.hourly_alert_summary, alerts.HOURLY_ALERT_SUMMARY_SQL),
+    (alerts.deduped_alert_summary, alerts.DEDUPED_ALERT_SUMMARY_SQL),
+    (alerts.alerts_by_color, alerts.ALERTS_BY_COLOR_SQL),
+    (alerts.alerts_by_brand_model, alerts.ALERTS_BY_BRAND_MODEL_SQL),
+    (alerts.alerts_by_driver, alerts.ALERTS_BY_DRIVER_SQL),
+    (alerts.alerts_by_car, alerts.ALERTS_BY_CAR_SQL),
+    (alerts.top_alerting_cars, alerts.TOP_ALERTING_CARS_SQL),
+    (alerts.alert_summary_colors, alerts.ALERT_SUMMARY_COLORS_SQL),
+    (alerts.alert_rule_audit, alerts.ALERT_RULE_AUDIT_SQL),
+    (enriched.decode_enriched_messages, enriched.DECODE_ENRICHED_MESSAGES_SQL),
+    (enriched.conform_readings, enriched.CONFORM_READINGS_SQL),
     (topics.topic_offsets, topics.TOPIC_OFFSETS_SQL),
     (topics.redelivered_messages, topics.REDELIVERED_MESSAGES_SQL),
     (dimensions.car_key_audit, dimensions.CAR_KEY_AUDIT_SQL),
