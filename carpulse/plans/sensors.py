@@ -262,3 +262,80 @@ SELECT brand_name, model_name, CAST(count(*) AS BIGINT) AS readings,
 FROM {ENRICHED_READINGS_SQL} AS e
 GROUP BY brand_name, model_name
 """
+
+JOIN_CARS_SQL = f"""
+SELECT r.*, c.driver_id, c.model_id, c.color_id
+FROM {decoded_sql(SENSOR_TABLE)} AS r JOIN cars AS c ON r.car_id = c.car_id
+"""
+
+JOIN_MODELS_SQL = f"""
+SELECT j.*, m.car_brand, m.car_model FROM ({JOIN_CARS_SQL}) AS j JOIN car_models AS m ON j.model_id = m.model_id
+"""
+
+JOIN_COLORS_SQL = f"""
+SELECT j.*, k.color_name FROM ({JOIN_CARS_SQL}) AS j JOIN car_colors AS k ON j.color_id = k.color_id
+"""
+
+# With no start time the replay covers every record.
+ENRICH_FROM_TIME_SQL = ENRICH_READINGS_SQL
+
+ALERT_SHARE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS enriched_rows,
+       CAST(count(*) FILTER (WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear) AS BIGINT) AS alerts_all,
+       CAST(count(*) FILTER (WHERE speed > 120 OR rpm > 6000 OR gear <> expected_gear) AS BIGINT) AS alerts_any,
+       count(*) FILTER (WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear) / NULLIF(count(*), 0) AS share_all,
+       count(*) FILTER (WHERE speed > 120 OR rpm > 6000 OR gear <> expected_gear) / NULLIF(count(*), 0) AS share_any
+FROM {ENRICHED_READINGS_SQL} AS e
+"""
+
+ALERT_RULE_BREAKDOWN_SQL = f"""
+SELECT speed > 120 AS speed_rule, rpm > 6000 AS rpm_rule, gear <> expected_gear AS gear_rule,
+       CAST(count(*) AS BIGINT) AS "rows"
+FROM {ENRICHED_READINGS_SQL} AS e
+GROUP BY 1, 2, 3
+"""
+
+DRIVER_ALERT_RATE_SQL = f"""
+SELECT driver_id, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear) AS BIGINT) AS alerts_all,
+       CAST(count(*) FILTER (WHERE speed > 120 OR rpm > 6000 OR gear <> expected_gear) AS BIGINT) AS alerts_any,
+       count(*) FILTER (WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear) / count(*) AS alert_rate
+FROM {ENRICHED_READINGS_SQL} AS e
+WHERE driver_id IS NOT NULL
+GROUP BY driver_id
+"""
+
+_CAR_STATUS_SQL = """(
+    SELECT c.car_id, count(*) AS car_rows,
+           bool_or(mk.model_id IS NOT NULL) AS has_model,
+           bool_or(mk.model_id IS NOT NULL AND ck.color_id IS NOT NULL) AS has_both
+    FROM cars AS c
+    LEFT JOIN (SELECT DISTINCT model_id FROM car_models WHERE model_id IS NOT NULL) AS mk ON c.model_id = mk.model_id
+    LEFT JOIN (SELECT DISTINCT color_id FROM car_colors WHERE color_id IS NOT NULL) AS ck ON c.color_id = ck.color_id
+    WHERE c.car_id IS NOT NULL
+    GROUP BY c.car_id
+)"""
+
+ENRICHMENT_DROPS_SQL = f"""
+WITH tagged AS (
+    SELECT CASE WHEN r.car_id IS NULL THEN 'null_car_id'
+                WHEN s.car_id IS NULL THEN 'unknown_car'
+                WHEN NOT s.has_model THEN 'unknown_model'
+                WHEN NOT s.has_both THEN 'unknown_color'
+                ELSE 'enriched' END AS reason
+    FROM {decoded_sql(SENSOR_TABLE)} AS r LEFT JOIN {_CAR_STATUS_SQL} AS s ON r.car_id = s.car_id
+)
+SELECT c.reason, CAST(count(t.reason) AS BIGINT) AS records
+FROM (VALUES ('enriched'), ('null_car_id'), ('unknown_car'), ('unknown_model'), ('unknown_color')) AS c(reason)
+LEFT JOIN tagged AS t ON t.reason = c.reason
+GROUP BY c.reason
+"""
+
+CAR_FANOUT_SQL = f"""
+SELECT s.car_id, CAST(s.car_rows AS BIGINT) AS car_rows, CAST(coalesce(r.n, 0) AS BIGINT) AS readings,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS enriched_rows
+FROM {_CAR_STATUS_SQL} AS s
+LEFT JOIN (SELECT car_id, count(*) AS n FROM {decoded_sql(SENSOR_TABLE)} AS d GROUP BY car_id) AS r ON s.car_id = r.car_id
+LEFT JOIN (SELECT car_id, count(*) AS n FROM {ENRICHED_READINGS_SQL} AS x GROUP BY car_id) AS e ON s.car_id = e.car_id
+WHERE s.car_rows >= 2
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carpulse.functions.columns import lag_micros, parse_event_time
 from carpulse.operators import audits
-from carpulse.plans.inputs import SENSOR_TABLE, TOPIC_TABLES, decoded_topic
+from carpulse.plans.inputs import EVENT_TS_SQL, SENSOR_TABLE, TOPIC_TABLES, decoded_sql, decoded_topic
 from carpulse.schemas import ENRICHED, READING
 from carpulse.sources.topics import capture
 
@@ -94,3 +94,32 @@ def broker_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
         "topic", "timed",
         F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p90"), F.col("_q")[2].alias("lag_p99"),
     )
+
+
+def _topic_checks_sql(table: str) -> str:
+    fields = READING.names if table == SENSOR_TABLE else ENRICHED.names
+    all_null = " AND ".join(f"{f} IS NULL" for f in fields)
+    decodable = f"value IS NOT NULL AND NOT ({all_null})"
+    return f"""
+SELECT topic, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_value,
+       CAST(count(*) FILTER (WHERE value IS NOT NULL AND {all_null}) AS BIGINT) AS undecodable,
+       CAST(count(*) FILTER (WHERE {decodable} AND car_id IS NULL) AS BIGINT) AS no_car_id,
+       CAST(count(*) FILTER (WHERE {decodable} AND speed IS NULL) AS BIGINT) AS no_speed,
+       CAST(count(*) FILTER (WHERE {decodable} AND ({EVENT_TS_SQL}) IS NULL) AS BIGINT) AS bad_event_time
+FROM {decoded_sql(table, keep=("topic", "value"))} AS d
+GROUP BY topic"""
+
+
+def _lateness_sql(table: str) -> str:
+    return f"""
+SELECT topic, CAST(count(lag) AS BIGINT) AS timed, CAST(count(*) FILTER (WHERE lag > 900000000) AS BIGINT) AS late,
+       CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM (SELECT topic, epoch_us("timestamp") - epoch_us({EVENT_TS_SQL}) AS lag
+      FROM {decoded_sql(table, keep=("topic", "timestamp"))} AS d) AS l
+GROUP BY topic"""
+
+
+DECODE_FAILURES_SQL = " UNION ALL ".join(_topic_checks_sql(t) for t in TOPIC_TABLES)
+
+LATE_ARRIVALS_SQL = " UNION ALL ".join(_lateness_sql(t) for t in TOPIC_TABLES)

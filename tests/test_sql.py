@@ -22,6 +22,17 @@ CASES = [
     (sensors.alert_summary, sensors.ALERT_SUMMARY_SQL),
     (sensors.alert_summary_any, sensors.ALERT_SUMMARY_ANY_SQL),
     (sensors.gear_mismatch_by_model, sensors.GEAR_MISMATCH_BY_MODEL_SQL),
+    (sensors.join_cars, sensors.JOIN_CARS_SQL),
+    (sensors.join_models, sensors.JOIN_MODELS_SQL),
+    (sensors.join_colors, sensors.JOIN_COLORS_SQL),
+    (sensors.enrich_from_time, sensors.ENRICH_FROM_TIME_SQL),
+    (sensors.alert_share, sensors.ALERT_SHARE_SQL),
+    (sensors.alert_rule_breakdown, sensors.ALERT_RULE_BREAKDOWN_SQL),
+    (sensors.driver_alert_rate, sensors.DRIVER_ALERT_RATE_SQL),
+    (sensors.enrichment_drops, sensors.ENRICHMENT_DROPS_SQL),
+    (sensors.car_fanout, sensors.CAR_FANOUT_SQL),
+    (topics.decode_failures, topics.DECODE_FAILURES_SQL),
+    (topics.late_arrivals, topics.LATE_ARRIVALS_SQL),
     (alerts.decode_alert_messages, alerts.DECODE_ALERT_MESSAGES_SQL),
     (alerts.summary_tumbling, alerts.SUMMARY_TUMBLING_SQL),
     (alerts.summary_sliding, alerts.SUMMARY_SLIDING_SQL),
