@@ -23,7 +23,14 @@ from carpulse.sources.messages import decode_json
 from carpulse.sources.tables import table_path, write_table
 from carpulse.sources.topics import FileTransport, capture, read_topic, read_topic_batch
 from carpulse.streaming.jobs import SnapshotSink, run_detection, run_enrichment, run_snapshots, summary_transform
-from carpulse.streaming.replay import DRAIN, final_emission, replay_capture
+from carpulse.streaming.replay import (
+    ALERT_SUMMARY_STREAM_SQL,
+    DETECT_ALERTS_STREAM_SQL,
+    DRAIN,
+    ENRICH_STREAM_SQL,
+    final_emission,
+    replay_capture,
+)
 
 PORTIONS = 4
 STOP_AFTER = 2
@@ -124,3 +131,12 @@ def dimension_refresh_drill(
     return decode_json(records.withColumn("dimension_version", version), ENRICHED_OUT, keep=["dimension_version"]).select(
         *ENRICHED_OUT.names, "dimension_version"
     )
+
+
+# DuckDB statements of the drills' final results: a restarted stage ends with
+# what an uninterrupted one gives.  The tests compare each drill with them.
+ENRICH_RESTART_SQL = ENRICH_STREAM_SQL
+
+DETECT_RESTART_SQL = DETECT_ALERTS_STREAM_SQL
+
+ALERT_SUMMARY_RESTART_SQL = ALERT_SUMMARY_STREAM_SQL

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from carpulse.operators.dimensions import load_dimensions
 from carpulse.operators.enrichment import hot_keys
-from carpulse.plans.inputs import ALERT_TABLE, ENRICHED_TABLE, SENSOR_TABLE
+from carpulse.plans.alerts import ALERTS_BY_COLOR_SQL
+from carpulse.plans.inputs import (
+    ALERT_TABLE,
+    ENRICHED_READINGS_SQL,
+    ENRICHED_TABLE,
+    SENSOR_TABLE,
+    SUMMARY_MEASURES_SQL,
+    decoded_sql,
+)
+from carpulse.plans.sensors import ALERT_SUMMARY_SQL
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_OUT, ENRICHED_TOPIC, READING, TOPIC_RECORD
 from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
@@ -215,3 +224,25 @@ def summary_windows_late(spark: SparkSession, root: str, portions: int = 24) ->
     q.awaitTermination()
     return session.read.schema(result.schema).parquet(out)
 
+
+
+# DuckDB statements of the replays' final results, over the captures and
+# dimensions registered as views under their table names: a drained stream
+# gives what the batch statement gives.  The tests compare each replay with them.
+ENRICH_STREAM_SQL = f"SELECT * FROM {ENRICHED_READINGS_SQL} AS e"
+
+DETECT_ALERTS_STREAM_SQL = f"""
+SELECT * FROM {decoded_sql(ENRICHED_TABLE)} AS e
+WHERE speed > 120 AND rpm > 6000 AND gear <> expected_gear
+"""
+
+DETECT_ALERTS_ANY_STREAM_SQL = f"""
+SELECT * FROM {decoded_sql(ENRICHED_TABLE)} AS e
+WHERE speed > 120 OR rpm > 6000 OR gear <> expected_gear
+"""
+
+ALERT_SUMMARY_STREAM_SQL = f"SELECT {SUMMARY_MEASURES_SQL} FROM {decoded_sql(ALERT_TABLE)} AS a"
+
+ALERTS_BY_COLOR_STREAM_SQL = ALERTS_BY_COLOR_SQL
+
+CHAINED_ALERT_SUMMARY_SQL = ALERT_SUMMARY_SQL

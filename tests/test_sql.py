@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from carpulse.plans import alerts, dimensions, enriched, sensors, topics
+from carpulse.streaming import drills, replay
 
 TABLES = ("car_models", "car_colors", "cars", "sensor_messages", "enriched_messages", "alert_messages")
 CASES = [
@@ -77,3 +78,24 @@ def test_query_matches_sql(spark, data_dir, folder, query, sql):
     root = f"{data_dir}/{folder}"
     got = Counter(tuple(_norm(x) for x in r) for r in query(spark, root).collect())
     assert got == _duck(root, sql)
+
+
+STREAM_CASES = [
+    (replay.enrich_stream, replay.ENRICH_STREAM_SQL),
+    (replay.detect_alerts_stream, replay.DETECT_ALERTS_STREAM_SQL),
+    (replay.detect_alerts_any_stream, replay.DETECT_ALERTS_ANY_STREAM_SQL),
+    (replay.alert_summary_stream, replay.ALERT_SUMMARY_STREAM_SQL),
+    (replay.alerts_by_color_stream, replay.ALERTS_BY_COLOR_STREAM_SQL),
+    (replay.chained_alert_summary, replay.CHAINED_ALERT_SUMMARY_SQL),
+    (drills.enrich_restart, drills.ENRICH_RESTART_SQL),
+    (drills.detect_restart, drills.DETECT_RESTART_SQL),
+    (drills.alert_summary_restart, drills.ALERT_SUMMARY_RESTART_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+def test_stream_matches_sql(spark, data_dir, folder, query, sql):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(_norm(x) for x in r) for r in query(spark, root).collect())
+    assert got == _duck(root, sql)
