@@ -118,3 +118,11 @@ def test_summary_of_an_empty_topic(spark):
     sink = SnapshotSink(scratch_dir(spark, "empty_sink"))
     run_snapshots(summary_transform(read_topic(spark, topics, ALERT_TOPIC)), sink, sink.path + "_chk", DRAIN).awaitTermination()
     assert tuple(replay.final_emission(spark, sink, summary_transform).first()) == (0, None, None, None, None, None, None)
+
+
+def test_windows_late_replay_drops_rows_behind_the_watermark(spark, medium):
+    late = {r.window_start: r.num_of_rows for r in replay.summary_windows_late(spark, medium).collect()}
+    batch = {r.window_start: r.num_of_rows for r in alerts.summary_tumbling(spark, medium).collect()}
+    assert all(n <= batch[w] for w, n in late.items())
+    assert any(n < batch[w] for w, n in late.items())
+    assert len(late) < len(batch)
