@@ -99,34 +99,41 @@ def car_fanout(readings: DataFrame, cars: DataFrame, models: DataFrame, colors:
 
 
 def car_key_audit(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
-    """Counts for the eight key checks of the cars table, all present."""
+    """Counts for the eight key checks of the cars table, all present.
+
+    One read of the table: rows are grouped by ``car_id`` (null ids form one
+    group), each group carries its row-level check counts and its number of
+    distinct (driver, model, color) variants, and one final row sums them.
+    """
     flagged = (
         cars.join(_key_set(models, "model_id", "_known_model"), "model_id", "left")
         .join(_key_set(colors, "color_id", "_known_color"), "color_id", "left")
     )
-    row_checks = flagged.agg(
-        F.count_if(F.col("car_id").isNull()).alias("null_car_id"),
-        F.count_if(F.col("driver_id").isNull()).alias("null_driver_id"),
-        F.count_if(F.col("model_id").isNull()).alias("null_model_id"),
-        F.count_if(F.col("color_id").isNull()).alias("null_color_id"),
-        F.count_if(F.col("model_id").isNotNull() & F.col("_known_model").isNull()).alias("unknown_model_id"),
-        F.count_if(F.col("color_id").isNotNull() & F.col("_known_color").isNull()).alias("unknown_color_id"),
-    )
-    per_key = (
-        cars.where(F.col("car_id").isNotNull())
-        .groupBy("car_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_distinct(F.struct("driver_id", "model_id", "color_id")).alias("_variants"),
-        )
+    per_key = flagged.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("driver_id").isNull()).alias("_null_driver"),
+        F.count_if(F.col("model_id").isNull()).alias("_null_model"),
+        F.count_if(F.col("color_id").isNull()).alias("_null_color"),
+        F.count_if(F.col("model_id").isNotNull() & F.col("_known_model").isNull()).alias("_unknown_model"),
+        F.count_if(F.col("color_id").isNotNull() & F.col("_known_color").isNull()).alias("_unknown_color"),
+        F.count_distinct(F.struct("driver_id", "model_id", "color_id")).alias("_variants"),
     )
-    key_checks = per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("repeated_car_id"),
-        F.count_if(F.col("_variants") > 1).alias("conflicting_car_id"),
+    keyed = F.col("car_id").isNotNull()
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    one = per_key.agg(
+        total(F.when(~keyed, F.col("_n"))).alias("null_car_id"),
+        total(F.col("_null_driver")).alias("null_driver_id"),
+        total(F.col("_null_model")).alias("null_model_id"),
+        total(F.col("_null_color")).alias("null_color_id"),
+        total(F.when(keyed & (F.col("_n") > 1), F.col("_n"))).alias("repeated_car_id"),
+        F.count_if(keyed & (F.col("_variants") > 1)).alias("conflicting_car_id"),
+        total(F.col("_unknown_model")).alias("unknown_model_id"),
+        total(F.col("_unknown_color")).alias("unknown_color_id"),
     )
-    rows = _unpivot_one_row(row_checks, row_checks.columns, "check", "count")
-    keys = _unpivot_one_row(key_checks, key_checks.columns, "check", "count")
-    return rows.unionByName(keys)
+    return _unpivot_one_row(one, one.columns, "check", "count")
 
 
 def dimension_key_audit(models: DataFrame, colors: DataFrame) -> DataFrame:
