@@ -140,3 +140,24 @@ def enrich_prepared(readings: DataFrame, prepared: DataFrame, hot: DataFrame | N
     """``enrich`` against a car profile prepared once by ``salted_side``."""
     r = readings.select(*READING_COLUMNS)
     return project_enriched(join_prepared(r, prepared, "car_id", hot))
+
+
+def enriched_counts(readings: DataFrame, profile: DataFrame, **flags: Column) -> DataFrame:
+    """Enriched-row counts per profile row and per combination of ``flags``.
+
+    The flags may use the reading columns and ``expected_gear``.  Readings are
+    first reduced to one row per car and flag combination (a partially
+    aggregated count, so a car that sends a third of all messages becomes a
+    handful of rows), and only those counts meet the car profile.  Each
+    output row carries the profile columns, the flags and ``rows``: how many
+    enriched readings with those flags the car profile row yields.  Summing
+    ``rows`` over any grouping gives exactly what counting the enriched
+    readings would.
+    """
+    r = readings.select(*READING_COLUMNS).withColumn("expected_gear", expected_gear("speed"))
+    counts = (
+        r.where(F.col("car_id").isNotNull())
+        .groupBy("car_id", *[c.alias(n) for n, c in flags.items()])
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return counts.join(profile, "car_id")

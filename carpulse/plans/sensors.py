@@ -7,14 +7,22 @@ dimension tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carpulse.functions.columns import SUMMARY_COLORS, expected_gear as expected_gear_of, parse_event_time, rules_all, rules_any
+from carpulse.functions.columns import (
+    SUMMARY_COLORS,
+    gear_rule,
+    parse_event_time,
+    rpm_rule,
+    rules_all,
+    rules_any,
+    speed_rule,
+)
+from carpulse.functions.columns import expected_gear as expected_gear_of
 from carpulse.operators import audits
-from carpulse.operators.alerts import rule_breakdown
 from carpulse.operators.dedupe import first_delivery
-from carpulse.operators.enrichment import READING_COLUMNS
+from carpulse.operators.enrichment import READING_COLUMNS, enriched_counts
 from carpulse.operators.enrichment import join_cars as join_cars_op
 from carpulse.operators.enrichment import join_colors as join_colors_op
 from carpulse.operators.enrichment import join_models as join_models_op
@@ -129,18 +137,31 @@ def alert_summary_any(spark: SparkSession, root: str) -> DataFrame:
     return summarize_alerts(alerts_any(spark, root), SUMMARY_COLORS)
 
 
+def _counts(spark: SparkSession, root: str, **flags) -> DataFrame:
+    return enriched_counts(sensor_readings(spark, root), dimensions(spark, root).profile, **flags)
+
+
+def _total(c) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+
 def alert_rule_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched reading counts per combination of rule outcomes."""
-    return rule_breakdown(enriched_readings(spark, root))
+    """Enriched reading counts per combination of rule outcomes.
+
+    Counted from per-car rule counts weighted by each car's profile rows,
+    so readings are never joined one by one.
+    """
+    c = _counts(spark, root, speed_rule=speed_rule(), rpm_rule=rpm_rule(), gear_rule=gear_rule())
+    return c.groupBy("speed_rule", "rpm_rule", "gear_rule").agg(_total(F.col("rows")).alias("rows"))
 
 
 def alert_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of enriched readings flagged under the all-rules and any-rule definitions."""
-    e = enriched_readings(spark, root)
-    counts = e.agg(
-        F.count(F.lit(1)).alias("enriched_rows"),
-        F.count_if(rules_all()).alias("alerts_all"),
-        F.count_if(rules_any()).alias("alerts_any"),
+    c = _counts(spark, root, _all=F.coalesce(rules_all(), F.lit(False)), _any=F.coalesce(rules_any(), F.lit(False)))
+    counts = c.agg(
+        _total(F.col("rows")).alias("enriched_rows"),
+        _total(F.when(F.col("_all"), F.col("rows"))).alias("alerts_all"),
+        _total(F.when(F.col("_any"), F.col("rows"))).alias("alerts_any"),
     )
     n = F.col("enriched_rows")
     return counts.select(
@@ -154,12 +175,12 @@ def alert_share(spark: SparkSession, root: str) -> DataFrame:
 
 def gear_mismatch_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Per brand and model: how often the gear differs from the expected gear."""
-    e = enriched_readings(spark, root)
     compared = F.col("gear").isNotNull() & F.col("expected_gear").isNotNull()
-    agg = e.groupBy("brand_name", "model_name").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(compared).alias("compared"),
-        F.count_if(compared & (F.col("gear") != F.col("expected_gear"))).alias("mismatches"),
+    c = _counts(spark, root, _compared=compared, _mismatch=compared & (F.col("gear") != F.col("expected_gear")))
+    agg = c.groupBy("brand_name", "model_name").agg(
+        _total(F.col("rows")).alias("readings"),
+        _total(F.when(F.col("_compared"), F.col("rows"))).alias("compared"),
+        _total(F.when(F.col("_mismatch"), F.col("rows"))).alias("mismatches"),
     )
     return agg.withColumn(
         "mismatch_share", F.when(F.col("compared") > 0, F.col("mismatches") / F.col("compared"))
@@ -197,11 +218,11 @@ def car_fanout(spark: SparkSession, root: str) -> DataFrame:
 def driver_alert_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per driver: enriched readings, all-rule and any-rule alerts, and the
     share of readings that alert, to rank drivers by risk rather than volume."""
-    e = enriched_readings(spark, root).where(F.col("driver_id").isNotNull())
-    agg = e.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(rules_all()).alias("alerts_all"),
-        F.count_if(rules_any()).alias("alerts_any"),
+    c = _counts(spark, root, _all=F.coalesce(rules_all(), F.lit(False)), _any=F.coalesce(rules_any(), F.lit(False)))
+    agg = c.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
+        _total(F.col("rows")).alias("readings"),
+        _total(F.when(F.col("_all"), F.col("rows"))).alias("alerts_all"),
+        _total(F.when(F.col("_any"), F.col("rows"))).alias("alerts_any"),
     )
     return agg.withColumn("alert_rate", F.col("alerts_all") / F.col("readings"))
 
