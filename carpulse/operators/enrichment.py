@@ -12,10 +12,12 @@ bucket.  Results are exactly those of the plain inner join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carpulse.functions.columns import expected_gear
+from carpulse.functions.columns import SUMMARY_COLORS, expected_gear
 from carpulse.session import partitioned_snapshot
 
 # A key is hot when it has at least this many rows: roughly one task's worth.
@@ -161,3 +163,35 @@ def enriched_counts(readings: DataFrame, profile: DataFrame, **flags: Column) ->
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     return counts.join(profile, "car_id")
+
+
+def summarize_enriched(
+    readings: DataFrame, profile: DataFrame, where: Column | None = None, colors: Sequence[str] = SUMMARY_COLORS
+) -> DataFrame:
+    """The one-row alert summary of the enriched readings that pass ``where``,
+    computed without joining readings one by one.
+
+    Each car's passing readings are reduced to a count and the maxima of
+    speed, gear and rpm; the car profile then weights each count by its rows
+    and names its color.  Maxima do not change when rows repeat, so the result
+    equals summarizing the enriched rows themselves, including nulls on empty
+    input.
+    """
+    r = readings.select(*READING_COLUMNS).withColumn("expected_gear", expected_gear("speed"))
+    if where is not None:
+        r = r.where(where)
+    per_car = r.where(F.col("car_id").isNotNull()).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("speed").alias("_speed"),
+        F.max("gear").alias("_gear"),
+        F.max("rpm").alias("_rpm"),
+    )
+    joined = per_car.join(profile.select("car_id", "color_name"), "car_id")
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("num_of_rows"),
+        *[F.sum(F.when(F.lower("color_name") == F.lit(c), F.col("_n")).otherwise(0)).cast("bigint").alias(f"num_of_{c}")
+          for c in colors],
+        F.max("_speed").alias("maximum_speed"),
+        F.max("_gear").alias("maximum_gear"),
+        F.max("_rpm").alias("maximum_rpm"),
+    )

@@ -22,11 +22,10 @@ from carpulse.functions.columns import (
 from carpulse.functions.columns import expected_gear as expected_gear_of
 from carpulse.operators import audits
 from carpulse.operators.dedupe import first_delivery
-from carpulse.operators.enrichment import READING_COLUMNS, enriched_counts
+from carpulse.operators.enrichment import READING_COLUMNS, enriched_counts, summarize_enriched
 from carpulse.operators.enrichment import join_cars as join_cars_op
 from carpulse.operators.enrichment import join_colors as join_colors_op
 from carpulse.operators.enrichment import join_models as join_models_op
-from carpulse.operators.summary import summarize_alerts
 from carpulse.plans.inputs import (
     ENRICHED_READINGS_SQL,
     EVENT_TS_SQL,
@@ -128,13 +127,17 @@ def alerts_any(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of the all-rule alerts: count, black/white/silver counts,
-    top speed, gear and rpm."""
-    return summarize_alerts(alerts_all(spark, root), SUMMARY_COLORS)
+    top speed, gear and rpm.
+
+    Alert readings are reduced per car before they meet the car profile, so
+    the join moves one row per alerting car rather than one per alert.
+    """
+    return summarize_enriched(sensor_readings(spark, root), dimensions(spark, root).profile, rules_all(), SUMMARY_COLORS)
 
 
 def alert_summary_any(spark: SparkSession, root: str) -> DataFrame:
-    """One-row summary of the any-rule alerts."""
-    return summarize_alerts(alerts_any(spark, root), SUMMARY_COLORS)
+    """One-row summary of the any-rule alerts, reduced per car before the join."""
+    return summarize_enriched(sensor_readings(spark, root), dimensions(spark, root).profile, rules_any(), SUMMARY_COLORS)
 
 
 def _counts(spark: SparkSession, root: str, **flags) -> DataFrame:

@@ -2,9 +2,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from carpulse.functions import rules_all, rules_any
 from carpulse.operators.alerts import audit_categories, detect_alerts, rule_breakdown
 from carpulse.operators.dimensions import car_colors, car_models, car_profile, generate_cars
-from carpulse.operators.enrichment import enrich, hot_keys, join_cars, join_colors, join_models
+from carpulse.operators.enrichment import enrich, enriched_counts, hot_keys, join_cars, join_colors, join_models, summarize_enriched
 from carpulse.operators.summary import summarize_alerts
 from carpulse.schemas import CARS, ENRICHED, READING
 from tests.helpers import bag, expected_gear, keep_all, keep_any, rule_values
@@ -136,3 +137,21 @@ def test_generated_cars_are_unique(spark):
     assert all(len(c.car_id) == 7 and len(c.driver_id) == 9 for c in cars)
     assert {c.model_id for c in cars} == {str(i) for i in range(1, 8)}
     assert expected_gear(135) == 5
+
+
+def test_summary_from_per_car_partials(spark):
+    r, p = readings_df(spark), profile(spark)
+    assert tuple(summarize_enriched(r, p, rules_all()).first()) == (3, 1, 1, 0, 200, 5, 8000)
+    assert tuple(summarize_enriched(r, p, rules_any()).first()) == (10, 5, 2, 0, 200, 7, 8000)
+    assert tuple(summarize_enriched(r.limit(0), p).first()) == (0, None, None, None, None, None, None)
+    repeated = profile(spark, CARS_ROWS + [CARS_ROWS[2]])
+    assert summarize_enriched(r, repeated, rules_all()).first().num_of_rows == 4
+
+
+def test_counts_from_per_car_partials(spark):
+    r, p = readings_df(spark), profile(spark, CARS_ROWS + [CARS_ROWS[0]])
+    counted = enriched_counts(r, p, all_rules=F.coalesce(rules_all(), F.lit(False)))
+    by_flag = {row.all_rules: row.n for row in counted.groupBy("all_rules").agg(F.sum("rows").alias("n")).collect()}
+    rows = enrich(r, p).collect()
+    assert sum(by_flag.values()) == len(rows)
+    assert by_flag.get(True, 0) == detect_alerts(enrich(r, p), match="all").count()
