@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carpulse.llm import language, packing, quality, rules, sharding
+from carpulse.llm import decontamination, extraction, language, packing, quality, rules, sharding, surrogates
 from carpulse.llm.common import fold
 
 
@@ -46,3 +46,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents shuffled into 24 shards with row counts at most one apart."""
     return sharding.shuffle_into_shards(table(spark, root, "documents"), shards=24)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_pages(table(spark, root, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every place where a document holds a benchmark item."""
+    return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def private_documents(spark: SparkSession, root: str, key: bytes = b"carpulse") -> DataFrame:
+    """All documents with surrogates for personal data. Pass a secret ``key`` of your own to publish them."""
+    return surrogates.replace_personal_data(table(spark, root, "documents"), key)
