@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carpulse.llm import decontamination, extraction, language, packing, quality, rules, sharding, surrogates
+from carpulse.llm import decontamination, extraction, language, near_duplicates, packing, quality, rules, sharding, surrogates
 from carpulse.llm.common import fold
 
 
@@ -61,3 +61,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def private_documents(spark: SparkSession, root: str, key: bytes = b"carpulse") -> DataFrame:
     """All documents with surrogates for personal data. Pass a secret ``key`` of your own to publish them."""
     return surrogates.replace_personal_data(table(spark, root, "documents"), key)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates (similarity 0.85 or more) that each document belongs to."""
+    found = near_duplicates.find_near_duplicates(table(spark, root, "documents"), percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
