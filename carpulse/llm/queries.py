@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carpulse.llm import decontamination, extraction, language, near_duplicates, packing, quality, rules, sharding, surrogates
+from carpulse.llm import (
+    decontamination, extraction, language, near_duplicates, packing, quality, repeats, rules, sharding, surrogates,
+)
 from carpulse.llm.common import fold
 
+# Documents that score less are rejected.
+GOOD_SCORE = 0.3
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -28,12 +33,18 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(table(spark, root, "documents"), with_ids=False)
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.FactorisationMachine:
+    """A quality classifier that has not seen a fifth of the ids."""
+    seen = fold("doc_id", 5) != 0
+    return quality.fit_quality(docs.where(seen), labels.where(seen))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document; a fifth of the ids is never learned from."""
     docs, held_out = table(spark, root, "documents"), fold("doc_id", 5) == 0
-    model = quality.fit_quality(docs.where(~held_out), table(spark, root, "labels").where(~held_out))
+    model = quality_model(docs, table(spark, root, "labels"))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.quality_score(model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +78,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates (similarity 0.85 or more) that each document belongs to."""
     found = near_duplicates.find_near_duplicates(table(spark, root, "documents"), percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document already occurred earlier, and a digest of the rest."""
+    return repeats.remove_repeats(table(spark, root, "documents"), keep_text=False)

@@ -13,7 +13,9 @@ import re
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carpulse.llm.common import map_rows
 
@@ -149,8 +151,8 @@ class Surrogates:
         return "".join([*parts, text[at:]]), found
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rewrite every text: ``doc_id``, the columns in ``keep``, ``text`` and ``entities``.
+def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+    """Rewrite every text: ``doc_id``, ``text`` and ``entities``.
 
     ``entities`` lists kind, start and length of each surrogate. Texts without
     personal data come back unchanged, null texts as null. Null and repeated ids
@@ -158,11 +160,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, keep: tuple[str, ...] = (
     """
     surrogates = Surrogates(key)
 
-    def run(ids: list, texts: list, *others: list) -> list:
+    def run(ids: list, texts: list) -> list:
         made = [(None, []) if t is None else surrogates.rewrite(t) for t in texts]
-        return [ids, *others, [t for t, _ in made], [e for _, e in made]]
+        return [ids, [t for t, _ in made], [e for _, e in made]]
 
-    kinds = dict(docs.select(*keep).dtypes) if keep else {}
-    columns = "".join(f"`{c}` {kinds[c]}, " for c in keep)
-    schema = f"doc_id long, {columns}text string, entities array<struct<kind:string,start:int,length:int>>"
-    return map_rows(docs.select("doc_id", "text", *keep), schema, run)
+    return map_rows(docs.select("doc_id", "text"), "doc_id long, text string, entities array<struct<kind:string,start:int,length:int>>", run)
+
+
+def private_text(key: bytes, text: Column | str = "text") -> Column:
+    """A text with surrogates for personal data; null stays null."""
+    surrogates = Surrogates(key)
+
+    @F.pandas_udf("string")
+    def rewrite(texts: pd.Series) -> pd.Series:
+        return pd.Series([surrogates.rewrite(t)[0] if isinstance(t, str) else None for t in texts], dtype=object)
+
+    return rewrite(F.col(text) if isinstance(text, str) else text)
