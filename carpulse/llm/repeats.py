@@ -168,22 +168,39 @@ def common_windows(rows: list[tuple]) -> list[tuple]:
     return out
 
 
+def shared_start(a: bytes, b: bytes) -> int:
+    """The number of bytes that two strings have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def reach(parts: list[bytes]) -> list[int]:
+    """For each string the longest start that it shares with another: with a neighbour in sorted order."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    out = [0] * len(parts)
+    for i, j in zip(order, order[1:], strict=False):
+        n = shared_start(parts[i], parts[j])
+        out[i], out[j] = max(out[i], n), n
+    return out
+
+
 def related(group: list[tuple]) -> list[tuple]:
-    """The stretches of one group that can share a window with another.
+    """The stretches of one group, cut to what can be shared with another on either side of the anchor.
 
-    A common window reaches at least half of its rest beyond the anchor on one
-    side, so one of two longer parts around the anchor must be shared as well.
+    Those with less than a window left share none.
     """
-    side = (WINDOW - GRAM) // 2
-    parts: list[list[bytes]] = []
-    for r in group:
-        at = r[5]
-        parts.append([b"<" + r[4][at - side:at + GRAM] if at >= side else b"", b">" + r[4][at:at + GRAM + side] if len(r[4]) - at >= GRAM + side else b""])
-    seen: dict[bytes, int] = {}
-    for own in parts:
-        for p in own:
-            seen[p] = seen.get(p, 0) + bool(p)
-    return [r for r, own in zip(group, parts, strict=True) if any(seen[p] > 1 for p in own)]
+    right = reach([r[4][r[5]:] for r in group])
+    left = reach([r[4][:r[5]][::-1] for r in group])
+    return [
+        (*r[:3], r[3] + r[5] - a, r[4][r[5] - a:r[5] + b])
+        for r, a, b in zip(group, left, right, strict=True) if a + b >= WINDOW
+    ]
 
 
 def doc_places(docs: DataFrame) -> DataFrame:
@@ -199,10 +216,11 @@ def cut_stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def cut(ids: list, sums: list, texts: list, wanted_lists: list) -> list:
         rows = []
         for i, s, t, w in zip(ids, sums, texts, wanted_lists, strict=True):
+            h = gram_hashes(np.frombuffer(t, np.uint8)).view(np.int64)
             for r in w:
-                part = t[r["start"]:r["start"] + r["windows"] + WINDOW - 1]
-                h = gram_hashes(np.frombuffer(part, np.uint8)).view(np.int64)
-                rows.append((r["gram"], i, s, r["start"], part, int(np.flatnonzero(h == r["gram"])[0]), r["large"]))
+                begin, end = r["start"], r["start"] + r["windows"] + WINDOW - 1
+                anchor = int((h[begin:end - GRAM + 1] == r["gram"]).argmax())
+                rows.append((r["gram"], i, s, begin, t[begin:end], anchor, r["large"]))
         return list(zip(*rows, strict=True)) if rows else [[]] * 7
 
     return map_rows(doc_places(docs).join(lists, ["doc_id", "text_crc32"]), f"gram long, {PLACE}, part binary, anchor long, large boolean", cut, 64)
