@@ -70,6 +70,24 @@ def summarize_windows(
     )
 
 
+def summarize_sliding(
+    df: DataFrame, duration: int, slide: int, time_column: str = "event_ts", colors: Sequence[str] = SUMMARY_COLORS
+) -> DataFrame:
+    """Summary per window of ``duration`` minutes starting every ``slide`` minutes.
+
+    Rows are first summarized per ``slide`` minutes. Only those few rows are
+    copied into the windows, which works when windows consist of whole slides.
+    """
+    if duration % slide:
+        raise ValueError("duration must be a multiple of slide")
+    parts = summarize_windows(df, f"{slide} minutes", None, time_column, colors)
+    counts = ["num_of_rows", *(f"num_of_{c}" for c in colors)]
+    maxima = ["maximum_speed", "maximum_gear", "maximum_rpm"]
+    out = parts.groupBy(F.window("window_start", f"{duration} minutes", f"{slide} minutes").alias("window")).agg(
+        *[F.sum(c).alias(c) for c in counts], *[F.max(c).alias(c) for c in maxima])
+    return out.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts, *maxima)
+
+
 def summarize_days(df: DataFrame, time_column: str = "event_ts", colors: Sequence[str] = SUMMARY_COLORS) -> DataFrame:
     """Summary per UTC calendar day; rows with a null time are left out."""
     return (

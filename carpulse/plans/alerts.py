@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carpulse.functions.columns import SUMMARY_COLORS, parse_event_time, utc_date
 from carpulse.operators.alerts import audit_categories
 from carpulse.operators.dedupe import first_delivery
-from carpulse.operators.summary import by_color, color_counts, summarize_alerts, summarize_days, summarize_windows
+from carpulse.operators.summary import by_color, color_counts, summarize_alerts, summarize_days, summarize_sliding, summarize_windows
 from carpulse.plans.inputs import ALERT_TABLE, EVENT_TS_SQL, SUMMARY_MEASURES_SQL, alert_records, decoded_sql
 from carpulse.schemas import ENRICHED
 
@@ -36,7 +36,7 @@ def summary_tumbling(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Alert summary per 15-minute event-time window starting every minute."""
-    return summarize_windows(_timed_alerts(spark, root), "15 minutes", "1 minute")
+    return summarize_sliding(_timed_alerts(spark, root), 15, 1)
 
 
 def daily_alert_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +53,7 @@ def deduped_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     go through one aggregation over a single read.
     """
     a = alert_records(spark, root, keep=["topic", "timestamp", "partition", "offset"])
+    a = a.select("topic", "timestamp", "partition", "offset", "event_id", "color_name", "speed", "gear", "rpm")
     first = first_delivery(a, "event_id", keep_null_keys=True, record_id=("topic", "partition", "offset"))
     return summarize_alerts(first)
 

@@ -7,7 +7,7 @@ dimension tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import (
@@ -36,9 +36,10 @@ from carpulse.plans.inputs import (
     enriched_readings,
     sensor_readings,
 )
-from carpulse.sources.messages import decode_json
-from carpulse.sources.topics import capture
-from carpulse.schemas import READING
+from carpulse.schemas import ENRICHED_OUT, ENRICHED_TOPIC, READING
+from carpulse.session import scratch_dir
+from carpulse.sources.messages import decode_json, encode_json
+from carpulse.sources.topics import FileTransport, Transport, capture, publish, read_topic_batch
 
 
 def decode_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -98,17 +99,27 @@ def enrich_readings(spark: SparkSession, root: str) -> DataFrame:
     return enriched_readings(spark, root)
 
 
-def enrich_from_time(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
-    """Enrichment of the records whose broker time is at or after ``start``
-    (UTC, 'yyyy-MM-dd HH:mm:ss'), as after losing a checkpoint.
+def records_from(spark: SparkSession, root: str, start: str | None) -> DataFrame:
+    """Captured sensor records from a broker time on (all of them without one)."""
+    records = capture(spark, root, SENSOR_TABLE)
+    return records if start is None else records.where(F.col("timestamp") >= parse_event_time(F.lit(start)))
 
-    The time filter is pushed into the Parquet scan.  ``None`` replays from the
-    earliest record.
+
+def enrich_from_time(
+    spark: SparkSession, root: str, start: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Enrich the records whose broker time is at or after ``start`` (UTC,
+    'yyyy-MM-dd HH:mm:ss'), as after losing a checkpoint, and publish them to the
+    enriched topic; returns the published messages, decoded.
+
+    The time filter is pushed into the Parquet scan. ``None`` replays from the
+    earliest record. Without a ``transport`` the topic is a new file topic under
+    the checkpoint folder.
     """
-    records = capture(spark, root, "sensor_messages")
-    if start is not None:
-        records = records.where(F.col("timestamp") >= parse_event_time(F.lit(start)))
-    return enriched_readings(spark, root, decode_json(records, READING))
+    transport = transport or FileTransport(scratch_dir(spark, "enrich_from_time"))
+    readings = decode_json(records_from(spark, root, start), READING)
+    publish(encode_json(enriched_readings(spark, root, readings)), transport, ENRICHED_TOPIC)
+    return decode_json(read_topic_batch(spark, transport, ENRICHED_TOPIC), ENRICHED_OUT)
 
 
 def alerts_all(spark: SparkSession, root: str) -> DataFrame:
@@ -190,20 +201,22 @@ def gear_mismatch_by_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_speed_quantiles_by_model(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile speed per brand and model.
+def approx_speed_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile speed per brand and model.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, so a
-    large group never has to be sorted in one task; each result is a speed
-    present in the group, within rank error n / accuracy.
+    Readings are counted per car and speed before they meet the car profile,
+    then per model and speed; each quantile is the least speed that the wanted
+    share of the readings does not exceed.
     """
-    e = enriched_readings(spark, root).where(F.col("speed").isNotNull())
-    q = F.percentile_approx("speed", [0.5, 0.9, 0.99], accuracy)
-    agg = e.groupBy("brand_name", "model_name").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
-    return agg.select(
-        "brand_name", "model_name", "readings",
-        F.col("_q")[0].alias("speed_p50"), F.col("_q")[1].alias("speed_p90"), F.col("_q")[2].alias("speed_p99"),
-    )
+    c = enriched_counts(sensor_readings(spark, root).where("speed is not null"), dimensions(spark, root).profile, _speed=F.col("speed"))
+    per_speed = c.groupBy("brand_name", "model_name", "_speed").agg(F.sum("rows").alias("n"))
+    model = Window.partitionBy("brand_name", "model_name")
+    ranked = per_speed.withColumns({"upto": F.sum("n").over(model.orderBy("_speed")), "readings": F.sum("n").over(model)})
+    quantiles = [
+        F.min(F.when(F.col("upto") >= F.ceil(F.lit(p) * F.col("readings")), F.col("_speed"))).alias(f"speed_p{round(100 * p)}")
+        for p in (0.5, 0.9, 0.99)
+    ]
+    return ranked.groupBy("brand_name", "model_name").agg(F.sum("n").alias("readings"), *quantiles)
 
 
 def enrichment_drops(spark: SparkSession, root: str) -> DataFrame:

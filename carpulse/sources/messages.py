@@ -21,15 +21,22 @@ def decode_json(
     """Decode a JSON message column into the fields of ``schema``.
 
     Never drops or merges rows: bytes are read as UTF-8; a null, empty, invalid
-    or truncated payload, or a top-level array, gives all-null fields; a field
+    or truncated payload, a top-level array, and text or a second object behind
+    the first give all-null fields; NaN and infinity are not JSON; a field
     of the wrong type nulls only itself (Spark's partial results); names match
     case-sensitively; extra fields are ignored; single quotes are accepted; a
     JSON number in a string field keeps its literal text.  ``keep`` carries
     other columns (e.g. broker metadata) through unchanged, in front.
     """
     text = F.col(column).cast("string")
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
-    return df.select(*keep, parsed.alias(_DECODED)).select(*keep, f"{_DECODED}.*")
+    # Read as the only element of an array: the parser stops at the end of a lone object and overlooks what follows.
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    only = F.when(F.size(_DECODED) == 1, F.col(_DECODED)[0])
+    # Three steps, so that the parsed value is used without parsing again.
+    parsed = df.select(*keep, elements.alias(_DECODED))
+    kept = parsed.columns[:-1]
+    return parsed.select(*kept, only.alias(_DECODED)).select(*kept, f"{_DECODED}.*")
 
 
 def encode_json(df: DataFrame, column: str = "value") -> DataFrame:

@@ -178,10 +178,11 @@ def capture(spark: SparkSession, root: str, table: str) -> DataFrame:
 def capture_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A captured topic table read as a stream, e.g. to replay it through a job.
 
-    The path is a glob so that both a single Parquet file and a folder of files
-    are accepted by the file stream source.
+    The path is a glob, though it matches this table only, so that both a single
+    Parquet file and a folder of files are accepted by the file stream source.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, table) + "*")
+    path = table_path(root, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

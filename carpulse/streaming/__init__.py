@@ -3,14 +3,12 @@ restart drills."""
 
 from carpulse.streaming.jobs import (
     ChainPaths,
-    FleetFeed,
     SnapshotSink,
     color_transform,
     detection_transform,
     enrichment_transform,
     run_detection,
     run_enrichment,
-    run_fleet_feed,
     run_snapshots,
     run_summary,
     start_chain,
@@ -21,14 +19,12 @@ from carpulse.streaming.jobs import (
 
 __all__ = [
     "ChainPaths",
-    "FleetFeed",
     "SnapshotSink",
     "color_transform",
     "detection_transform",
     "enrichment_transform",
     "run_detection",
     "run_enrichment",
-    "run_fleet_feed",
     "run_snapshots",
     "run_summary",
     "start_chain",

@@ -21,11 +21,10 @@ from carpulse.functions.columns import MAX_RPM, MAX_SPEED, SUMMARY_COLORS
 from carpulse.operators.alerts import detect_alerts
 from carpulse.operators.dimensions import Dimensions
 from carpulse.operators.enrichment import enrich, enrich_prepared, salted_side
-from carpulse.operators.synthetic import generate_readings
 from carpulse.operators.summary import WATERMARK_DELAY, by_color, summarize_alerts, summarize_windows, with_event_time
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC, READING, SENSOR_TOPIC
 from carpulse.sources.messages import decode_json, encode_json
-from carpulse.sources.topics import Transport, ensure_topic, publish, read_topic, write_topic
+from carpulse.sources.topics import Transport, ensure_topic, read_topic, write_topic
 
 # The summary re-emits its totals on this cadence.
 SUMMARY_TRIGGER = {"processingTime": "1 minute"}
@@ -196,64 +195,27 @@ def start_chain(
     raw_records: DataFrame | None = None,
     trigger: dict | None = None,
     hot: DataFrame | None = None,
+    summary_trigger: dict | None = None,
+    max_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start enrichment, detection and the summary together, linked by topics.
 
     The three run concurrently until stopped (``spark.streams.awaitAnyTermination``).
     ``raw_records`` replaces the raw sensor topic, e.g. with a capture; ``hot``
-    names cars to salt in enrichment.
+    names cars to salt in enrichment. ``trigger`` drives enrichment and
+    detection; the summary has ``summary_trigger``, every minute by default.
+    ``max_per_trigger`` bounds a micro-batch (broker records, or files of a file
+    topic), so that a chain started on a full topic catches up in steps.
     """
     for topic in (ENRICHED_TOPIC, ALERT_TOPIC):
         ensure_topic(spark, transport, topic)
-    raw = raw_records if raw_records is not None else read_topic(spark, transport, SENSOR_TOPIC, fail_on_data_loss=False)
+    raw = raw_records if raw_records is not None else read_topic(
+        spark, transport, SENSOR_TOPIC, fail_on_data_loss=False, max_per_trigger=max_per_trigger)
     q1 = run_enrichment(raw, dims, transport, checkpoints.enrichment, trigger=trigger, hot=hot)
-    q2 = run_detection(read_topic(spark, transport, ENRICHED_TOPIC), transport, checkpoints.detection, trigger=trigger)
-    alerts = read_topic(spark, transport, ALERT_TOPIC)
+    q2 = run_detection(read_topic(spark, transport, ENRICHED_TOPIC, max_per_trigger=max_per_trigger), transport, checkpoints.detection, trigger=trigger)
+    alerts = read_topic(spark, transport, ALERT_TOPIC, max_per_trigger=max_per_trigger)
     if summary_sink is None:
-        q3 = run_summary(alerts, checkpoints.summary, trigger)
+        q3 = run_summary(alerts, checkpoints.summary, summary_trigger)
     else:
-        q3 = run_snapshots(summary_transform(alerts), summary_sink, checkpoints.summary, trigger, "summary")
+        q3 = run_snapshots(summary_transform(alerts), summary_sink, checkpoints.summary, summary_trigger, "summary")
     return [q1, q2, q3]
-
-
-class FleetFeed:
-    """``foreachBatch`` body of the live fleet feed: micro-batch ``b`` publishes
-    the readings of ticks ``b * ticks_per_batch`` onwards for every cars row."""
-
-    def __init__(self, cars: DataFrame, sink: Transport, topic: str, start: str, ticks_per_batch: int, seed: int):
-        self.cars = cars
-        self.sink = sink
-        self.topic = topic
-        self.start = start
-        self.ticks_per_batch = ticks_per_batch
-        self.seed = seed
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        readings = generate_readings(self.cars, self.start, self.ticks_per_batch, self.seed,
-                                     first_tick=batch_id * self.ticks_per_batch)
-        publish(encode_json(readings), self.sink, self.topic)
-
-
-def run_fleet_feed(
-    spark: SparkSession,
-    cars: DataFrame,
-    sink: Transport,
-    checkpoint: str,
-    start: str,
-    ticks_per_batch: int = 1,
-    seed: int = 0,
-    topic: str = SENSOR_TOPIC,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Publish synthetic readings for the whole fleet as a live stream, one JSON
-    message per car row per one-second tick, written by the executors.
-
-    A ``rate-micro-batch`` source paces the feed (one micro-batch per trigger,
-    every second by default) and its checkpoint numbers the micro-batches, so
-    a restarted feed continues with the next ticks.  Values are reproducible:
-    a retried micro-batch republishes the same messages (at least once).
-    """
-    pace = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    feed = FleetFeed(cars, sink, topic, start, ticks_per_batch, seed)
-    w = pace.writeStream.foreachBatch(feed).option("checkpointLocation", checkpoint).queryName("fleet_feed")
-    return w.trigger(**(trigger or {"processingTime": "1 second"})).start()

@@ -11,10 +11,8 @@ counterpart.
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carpulse.operators.dimensions import load_dimensions
@@ -64,26 +62,26 @@ def replay_capture(
 
     Slices ``first`` .. ``first + count - 1`` are written, each as its own
     append, so their files reach the topic in broker-time order.  Only the
-    time range (one row) comes back to the driver; rows go from executors to
-    storage, and each slice's time filter is pushed into the Parquet scan.
+    time range (one row) comes back to the driver, as microseconds since the
+    epoch, so its time zone does not matter; rows go from executors to storage,
+    and each slice's time filter is pushed into the Parquet scan.
     """
-    span = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    span = records.agg(F.unix_micros(F.min("timestamp")).alias("lo"), F.unix_micros(F.max("timestamp")).alias("hi")).first()
     if span is None or span["lo"] is None:
         ensure_topic(spark, transport, topic)
         return
-    lo_us = _micros(span["lo"])
-    hi_us = _micros(span["hi"]) + 1
+    lo_us, hi_us = span["lo"], span["hi"] + 1
     step = max(1, -(-(hi_us - lo_us) // portions))
     last = portions if count is None else min(portions, first + count)
-    ts = F.unix_micros("timestamp")
     for i in range(first, last):
-        a, b = lo_us + i * step, lo_us + (i + 1) * step
-        part = records.where((ts >= F.lit(a)) & (ts < F.lit(b)))
+        part = records.where(time_slice(lo_us + i * step, lo_us + (i + 1) * step))
         part.select(*TOPIC_RECORD.names).write.mode("append").parquet(transport.path(topic))
 
 
-def _micros(ts) -> int:
-    return calendar.timegm(ts.utctimetuple()) * 1_000_000 + ts.microsecond
+def time_slice(start_us: int, end_us: int) -> Column:
+    """Broker times from ``start_us`` up to ``end_us``, compared on the column itself so that scans can skip data."""
+    ts = F.col("timestamp")
+    return (ts >= F.timestamp_micros(F.lit(start_us))) & (ts < F.timestamp_micros(F.lit(end_us)))
 
 
 def state_session(spark: SparkSession) -> SparkSession:
@@ -154,7 +152,9 @@ def final_emission(spark: SparkSession, sink: SnapshotSink, transform) -> DataFr
     records when the query never emitted (its snapshot folder is absent)."""
     try:
         return sink.latest(spark)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty_summary(spark, transform)
 
 
@@ -192,7 +192,8 @@ def chained_alert_summary(spark: SparkSession, root: str, console: bool = True)
     paths = ChainPaths(f"{run}/checkpoints/enrichment", f"{run}/checkpoints/detection", f"{run}/checkpoints/summary")
     queries = start_chain(spark, topics, dims, paths, sink,
                           raw_records=capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH),
-                          trigger={"processingTime": "1 second"}, hot=_hot_from_capture(spark, root))
+                          trigger={"processingTime": "1 second"}, summary_trigger={"processingTime": "1 second"},
+                          hot=_hot_from_capture(spark, root))
     try:
         for q in queries:
             q.processAllAvailable()
@@ -209,23 +210,24 @@ def summary_windows_late(spark: SparkSession, root: str, portions: int = 24) ->
 
     A window is emitted once the 15-minute watermark passes its end; alerts
     that arrive after that are dropped, and windows still open when the replay
-    ends are not emitted.
+    ends are not emitted. Each portion is one micro-batch, however many files
+    it has, so the watermark moves between portions only.
     """
     session = state_session(spark)
     run = scratch_dir(session, "windows_late")
     topics = FileTransport(f"{run}/topics")
-    replay_capture(session, capture(session, root, ALERT_TABLE), topics, ALERT_TOPIC, portions)
-    out = f"{run}/windows"
-    result = window_transform(read_topic(session, topics, ALERT_TOPIC, max_per_trigger=1))
-    q = (
-        result.writeStream.format("parquet").outputMode("append").option("path", out)
-        .option("checkpointLocation", f"{run}/checkpoints/windows").trigger(**DRAIN).start()
-    )
-    q.awaitTermination()
+    records, out = capture(session, root, ALERT_TABLE), f"{run}/windows"
+    for portion in range(portions):
+        replay_capture(session, records, topics, ALERT_TOPIC, portions, portion, 1)
+        result = window_transform(read_topic(session, topics, ALERT_TOPIC))
+        q = (
+            result.writeStream.format("parquet").outputMode("append").option("path", out)
+            .option("checkpointLocation", f"{run}/checkpoints/windows").trigger(**DRAIN).start()
+        )
+        q.awaitTermination()
     return session.read.schema(result.schema).parquet(out)
 
 
-
 # DuckDB statements of the replays' final results, over the captures and
 # dimensions registered as views under their table names: a drained stream
 # gives what the batch statement gives.  The tests compare each replay with them.

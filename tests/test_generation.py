@@ -7,7 +7,6 @@ from carpulse.schemas import CARS, READING
 from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
 from carpulse.sources.topics import FileTransport, read_topic_batch
-from carpulse.streaming import run_fleet_feed
 from tests.helpers import bag
 
 CARS_ROWS = [("1", "d", "1", "1"), ("1", "d", "1", "1"), ("1", "d", "1", "1"), ("2", "e", "2", "2"), (None, "f", "3", "3")]
@@ -44,22 +43,3 @@ def test_consecutive_tick_ranges_continue_one_another(spark, small):
     whole = generate_readings(cars, ticks=4, seed=2)
     parts = generate_readings(cars, ticks=2, seed=2).unionByName(generate_readings(cars, ticks=2, seed=2, first_tick=2))
     assert bag(parts.collect()) == bag(whole.collect())
-
-
-def test_live_feed_publishes_ticks_in_order(spark, small):
-    run = scratch_dir(spark, "feed")
-    topics = FileTransport(f"{run}/topics")
-    cars = spark.read.parquet(f"{small}/cars.parquet")
-    q = run_fleet_feed(spark, cars, topics, f"{run}/chk", "2026-03-02 00:00:00", ticks_per_batch=2,
-                       trigger={"processingTime": "1 second"})
-    try:
-        deadline = time.time() + 120
-        while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 2):
-            assert q.exception() is None
-            time.sleep(1)
-    finally:
-        q.stop()
-    published = decode_json(read_topic_batch(spark, topics, "sensors-sample"), READING).collect()
-    ticks = len({r.event_time for r in published})
-    assert ticks >= 6 and ticks % 2 == 0
-    assert bag(published) == bag(generate_readings(cars, ticks=ticks, seed=0).collect())

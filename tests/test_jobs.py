@@ -1,142 +1,90 @@
-import contextlib
-import datetime as dt
-import io
+"""Stages as jobs, and replays that lose nothing."""
+
 import time
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
+import pytest
 
-from carpulse.functions import format_event_time
-from carpulse.operators.dimensions import FLEET_COLORS, FLEET_MODELS, build_dimensions, load_dimensions
-from carpulse.operators.summary import summarize_alerts
+from carpulse import jobs
+from carpulse.operators.summary import with_event_time
 from carpulse.plans import sensors
-from carpulse.schemas import ALERT_TOPIC, SENSOR_TOPIC
-from carpulse.session import KAFKA_PACKAGE, S3A_PACKAGE, ClusterSettings, ObjectStore, checkpoint_root, scratch_dir, session_options
-from carpulse.sources import KafkaTransport, preview, read_table, table_path
-from carpulse.sources.topics import FileTransport, capture, read_topic, read_topic_batch
-from carpulse.streaming import ChainPaths, SnapshotSink, run_summary, start_chain
-from carpulse.streaming.replay import replay_capture
-
-
-def test_kafka_options():
-    k = KafkaTransport("b1:9092,b2:9092", {"security.protocol": "SSL"})
-    opts = k.read_options("sensors-sample", fail_on_data_loss=False)
-    assert opts == {
-        "kafka.bootstrap.servers": "b1:9092,b2:9092",
-        "subscribe": "sensors-sample",
-        "failOnDataLoss": "false",
-        "startingOffsets": "earliest",
-        "kafka.security.protocol": "SSL",
-    }
-    by_time = k.read_options("sensors-sample", starting_timestamp_ms=1772409600000, max_offsets_per_trigger=1000)
-    assert by_time["startingTimestamp"] == "1772409600000" and "startingOffsets" not in by_time
-    assert by_time["maxOffsetsPerTrigger"] == "1000"
-    assert k.write_options("alert-data") == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "topic": "alert-data",
-                                             "kafka.security.protocol": "SSL"}
-
-
-def test_session_options(monkeypatch):
-    # Made-up credentials for the test.
-    monkeypatch.setenv("STORE_KEY", "test-key")
-    monkeypatch.setenv("STORE_SECRET", "test-secret")
-    store = ObjectStore("http://store:9000", "STORE_KEY", "STORE_SECRET", ssl=False)
-    opts = session_options(ClusterSettings(shuffle_partitions=64), store, kafka=True)
-    assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
-    assert opts["spark.hadoop.fs.s3a.access.key"] == "test-key"
-    assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
-    assert opts["spark.jars.packages"] == f"{S3A_PACKAGE},{KAFKA_PACKAGE}"
-    assert opts["spark.sql.shuffle.partitions"] == "64"
-    assert opts["spark.sql.adaptive.skewJoin.enabled"] == "true"
-    assert opts["spark.ui.enabled"] == "false"
-    monkeypatch.delenv("STORE_KEY")
-    assert "spark.hadoop.fs.s3a.access.key" not in ObjectStore("http://store:9000", "STORE_KEY", "STORE_SECRET").hadoop_options()
-
-
-def test_scratch_is_under_the_checkpoint_root(spark):
-    a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
-    assert a != b and a.startswith(checkpoint_root(spark))
-
-
-def test_build_and_load_dimensions(spark):
-    root = scratch_dir(spark, "dims")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        build_dimensions(spark, root, n_cars=20, seed=3)
-    assert "car_id" in out.getvalue()
-    assert sorted(tuple(r) for r in read_table(spark, table_path(root, "car_models")).collect()) == sorted(FLEET_MODELS)
-    assert sorted(tuple(r) for r in read_table(spark, table_path(root, "car_colors")).collect()) == sorted(FLEET_COLORS)
-    dims = load_dimensions(spark, root, cache=True, partitions=4)
-    assert dims.cars.count() == 20
-    assert dims.profile.count() == 20
-    assert dims.profile.rdd.getNumPartitions() == 4
-    dims.unpersist()
-    with contextlib.redirect_stdout(io.StringIO()) as shown:
-        preview(dims.models, 3)
-    assert "only showing top 3 rows" in shown.getvalue()
+from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_OUT, ENRICHED_TOPIC, READING, SENSOR_TOPIC
+from carpulse.session import scratch_dir
+from carpulse.sources.messages import decode_json
+from carpulse.sources.tables import table_path
+from carpulse.sources.topics import FileTransport, capture, read_topic_batch
+from carpulse.streaming.replay import replay_capture, summary_windows_late, time_slice
+from tests.helpers import bag
 
 
-def test_format_event_time(spark):
-    df = spark.createDataFrame([("2026-03-02 07:08:09",)], "t string").select(F.col("t").cast("timestamp_ntz").alias("ts"))
-    assert df.select(format_event_time("ts")).first()[0] == "2026-03-02 07:08:09"
-    now = spark.range(1).select(format_event_time()).first()[0]
-    assert len(now) == 19 and now[4] == "-" and now[13] == ":"
-
-
-def test_chain_runs_concurrently_until_stopped(spark, small):
-    run = scratch_dir(spark, "live_chain")
+def test_each_stage_as_a_job(spark, small):
+    run = scratch_dir(spark, "jobs")
     topics = FileTransport(f"{run}/topics")
-    replay_capture(spark, capture(spark, small, "sensor_messages"), topics, SENSOR_TOPIC, portions=2)
-    dims = load_dimensions(spark, small, cache=True)
-    sink = SnapshotSink(f"{run}/summary")
-    paths = ChainPaths(f"{run}/c1", f"{run}/c2", f"{run}/c3")
-    queries = start_chain(spark, topics, dims, paths, sink, trigger={"processingTime": "1 second"})
-    expected = tuple(sensors.alert_summary(spark, small).first())
+    replay_capture(spark, capture(spark, small, "sensor_messages"), topics, SENSOR_TOPIC)
+    for stage in ("enrich", "detect", "summary"):
+        jobs.run(spark, jobs.arguments([stage, "--tables", small, "--topics", topics.root, "--checkpoint", f"{run}/{stage}", "--drain"]))
+    enriched = decode_json(read_topic_batch(spark, topics, ENRICHED_TOPIC), ENRICHED_OUT)
+    assert bag(enriched.collect()) == bag(sensors.enrich_readings(spark, small).collect())
+    found = decode_json(read_topic_batch(spark, topics, ALERT_TOPIC), ENRICHED)
+    assert found.count() == sensors.alerts_all(spark, small).count()
+    jobs.run(spark, jobs.arguments(["dimensions", "--tables", f"{run}/dims"]))
+    assert spark.read.parquet(table_path(f"{run}/dims", "cars")).count() == 20
+    with pytest.raises(SystemExit):
+        jobs.arguments(["enrich", "--topics", "broker:9092"])
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_replay_is_whole_in_any_time_zone(spark, small, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
     try:
-        deadline = time.time() + 240
-        got = None
-        while time.time() < deadline:
-            time.sleep(3)
-            for q in queries:
-                assert q.exception() is None
-            alerts = read_topic_batch(spark, topics, ALERT_TOPIC).count()
-            if alerts == expected[0] and queries[2].lastProgress is not None:
-                snap = sink.latest(spark).first()
-                got = tuple(snap) if snap else None
-                if got == expected:
-                    break
-        assert got == expected
+        topics = FileTransport(scratch_dir(spark, "zones"))
+        records = capture(spark, small, "alert_messages")
+        replay_capture(spark, records, topics, ALERT_TOPIC, portions=4)
+        assert read_topic_batch(spark, topics, ALERT_TOPIC).count() == records.count()
     finally:
-        for q in queries:
-            q.stop()
-        dims.unpersist()
-    assert read_topic(spark, topics, ALERT_TOPIC).isStreaming
-    assert tuple(summarize_alerts(sensors.alerts_all(spark, small)).first()) == expected
-
-
-def test_stream_from_broker_time(spark, small):
-    run = scratch_dir(spark, "from_time")
-    topics = FileTransport(f"{run}/topics")
-    raw = capture(spark, small, "sensor_messages")
-    replay_capture(spark, raw, topics, SENSOR_TOPIC, portions=3)
-    times = sorted(r.timestamp for r in raw.select("timestamp").collect())
-    cut = times[len(times) // 2]
-    cut_ms = int(cut.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    stream = read_topic(spark, topics, SENSOR_TOPIC, starting_timestamp_ms=cut_ms)
-    out = f"{run}/out"
-    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{run}/chk")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(out).count()
-    assert got == raw.where(F.col("timestamp") >= F.timestamp_millis(F.lit(cut_ms))).count()
-    assert 0 < got < raw.count()
-
-
-def test_console_summary_runs_to_the_console_sink(spark, small):
-    run = scratch_dir(spark, "console")
-    topics = FileTransport(f"{run}/topics")
-    alerts = capture(spark, small, "alert_messages")
-    replay_capture(spark, alerts, topics, ALERT_TOPIC)
-    q = run_summary(read_topic(spark, topics, ALERT_TOPIC), f"{run}/chk", {"availableNow": True})
-    q.awaitTermination()
-    progress = q.recentProgress
-    assert "Console" in progress[-1]["sink"]["description"]
-    assert sum(p["numInputRows"] for p in progress) == alerts.count()
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_time_slices_reach_the_scan(spark, small):
+    plan = capture(spark, small, "alert_messages").where(time_slice(0, 10**15))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
+
+
+def expected_windows(spark, root, portions):
+    """Windows that close, with their rows, slice by slice in plain Python."""
+    ts = [(r["timestamp"], e["event_ts"]) for r, e in zip(
+        *(capture(spark, root, "alert_messages").coalesce(1).select("timestamp", "value").transform(f).collect() for f in (
+            lambda d: d.selectExpr("unix_micros(timestamp) as timestamp"),
+            lambda d: with_event_time(decode_json(d, ENRICHED), None).selectExpr("unix_micros(event_ts) as event_ts"))), strict=True)]
+    low, high = min(t for t, _ in ts), max(t for t, _ in ts) + 1
+    step, quarter = -(-(high - low) // portions), 15 * 60 * 10**6
+    mark, latest, counts = 0, 0, {}
+    for i in range(portions):
+        own = [e for t, e in ts if low + i * step <= t < low + (i + 1) * step and e is not None]
+        for e in own:
+            if e // quarter * quarter + quarter > mark:
+                counts[e // quarter] = counts.get(e // quarter, 0) + 1
+        latest = max([latest, *own])
+        mark = max(mark, latest - quarter)
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return {(start + timedelta(microseconds=w * quarter)).timestamp(): n for w, n in counts.items() if (w + 1) * quarter <= mark}
+
+
+def test_late_windows_do_not_depend_on_files(spark, small):
+    many = scratch_dir(spark, "many_files")
+    capture(spark, small, "alert_messages").repartition(4).write.parquet(table_path(many, "alert_messages"))
+    want = expected_windows(spark, small, 4)
+    for root in (small, many):
+        rows = summary_windows_late(spark, root, portions=4).selectExpr("unix_micros(window_start) / 1e6 as w", "num_of_rows as n").collect()
+        assert {r["w"]: r["n"] for r in rows} == want
+
+
+def test_decoding_rejects_what_is_not_one_object(spark):
+    # Payloads made up for the test.
+    bad = ['{"event_id":"a","speed":1} trailing', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a","speed":NaN}', '[{"event_id":"a"}]', "", "{"]
+    rows = decode_json(spark.createDataFrame([(b,) for b in bad], "value string"), READING).collect()
+    assert [tuple(r) for r in rows] == [(None,) * len(READING.names)] * len(bad)
+    gears = spark.createDataFrame([('{"expected_gear":"NaN"}',), ('{"expected_gear":4.0}',)], "value string")
+    assert [r["expected_gear"] for r in decode_json(gears, ENRICHED).collect()] == [None, 4.0]

@@ -91,7 +91,7 @@ def test_scans_read_only_needed_columns(spark, small):
 
 
 def test_broker_time_filter_reaches_the_scan(spark, small):
-    text = plan_text(sensors.enrich_from_time(spark, small, "2026-03-04 00:00:00"))
+    text = plan_text(sensors.records_from(spark, small, "2026-03-04 00:00:00"))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in text
 
 
