@@ -204,7 +204,7 @@ def chained_alert_summary(spark: SparkSession, root: str, console: bool = True)
     return final_emission(spark, sink, summary_transform)
 
 
-def summary_windows_late(spark: SparkSession, root: str, portions: int = 24) -> DataFrame:
+def summary_windows_late(spark: SparkSession, root: str, portions: int = 12) -> DataFrame:
     """Windowed alert summary as a stream in ``append`` mode, over the alert
     capture replayed in broker-time order.
 
