@@ -49,7 +49,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     ensure_topic(spark, topics, source)
     records = read_topic(spark, topics, source, fail_on_data_loss=args.stage != "enrich", max_per_trigger=args.max_per_trigger)
     if args.stage == "enrich":
-        query = run_enrichment(records, load_dimensions(spark, args.tables), topics, args.checkpoint, trigger=trigger)
+        query = run_enrichment(records, load_dimensions(spark, args.tables, cache=True), topics, args.checkpoint, trigger=trigger)
     elif args.stage == "detect":
         query = run_detection(records, topics, args.checkpoint, trigger=trigger)
     else:

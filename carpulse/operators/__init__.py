@@ -11,7 +11,7 @@ from carpulse.operators.dimensions import (
     generate_cars,
     load_dimensions,
 )
-from carpulse.operators.enrichment import enrich, hot_keys, join_cars, join_colors, join_models, salted_join
+from carpulse.operators.enrichment import enrich, join_cars, join_colors, join_models
 from carpulse.operators.summary import (
     by_color,
     color_counts,
@@ -36,13 +36,11 @@ __all__ = [
     "first_delivery",
     "generate_cars",
     "generate_readings",
-    "hot_keys",
     "join_cars",
     "join_colors",
     "join_models",
     "load_dimensions",
     "rule_breakdown",
-    "salted_join",
     "summarize_alerts",
     "summarize_days",
     "summarize_windows",

@@ -3,14 +3,14 @@ and the car profile that joins a car to its model and color."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import uniform_int
 from carpulse.schemas import CAR_COLORS, CAR_MODELS, CARS
-from carpulse.session import partitioned_snapshot
 from carpulse.sources.tables import load, preview, table_path, write_table
 
 # The original fleet's car models: (model_id, car_brand, car_model).
@@ -101,27 +101,24 @@ def car_profile(cars: DataFrame, models: DataFrame, colors: DataFrame) -> DataFr
 
 @dataclass
 class Dimensions:
-    """The three static sides of enrichment, the car profile built from them,
-    and any snapshots derived from the profile for a running job."""
+    """The three static sides of enrichment, and the car profile built from them."""
 
     cars: DataFrame
     models: DataFrame
     colors: DataFrame
     profile: DataFrame
-    derived: list[DataFrame] = field(default_factory=list)
 
     def unpersist(self) -> None:
-        for df in [self.profile, *self.derived]:
-            df.unpersist()
+        self.profile.unpersist()
 
 
-def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partitions: int | None = None) -> Dimensions:
+def load_dimensions(spark: SparkSession, root: str, cache: bool = False) -> Dimensions:
     """Load the dimensions from ``root`` and derive the car profile.
 
-    With ``cache`` (for long-running streams) the profile is hash-partitioned
-    by ``car_id``, written once to the shared checkpoint folder, and kept in
-    memory and on disk, so each micro-batch shuffles only its own readings to
-    meet it.  The checkpoint cuts the lineage back to the tables: a block lost
+    With ``cache`` (for long-running streams) the profile is written once to
+    the shared checkpoint folder and kept in memory and on disk. It is not
+    partitioned by car: a join shuffles both sides, so that adaptive execution
+    can split a hot car's partition.  The checkpoint cuts the lineage back to the tables: a block lost
     with an executor is rebuilt from the snapshot, never from tables that may
     have been rewritten since.  The tables are read once, when the job starts;
     restart the job to pick up rebuilt tables.
@@ -131,6 +128,5 @@ def load_dimensions(spark: SparkSession, root: str, cache: bool = False, partiti
     colors = load(spark, root, "car_colors").select(*CAR_COLORS.names)
     profile = car_profile(cars, models, colors)
     if cache:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        profile = partitioned_snapshot(profile, n, "car_id")
+        profile = profile.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     return Dimensions(cars, models, colors, profile)

@@ -1,13 +1,9 @@
-"""Enrichment: join readings to cars, models and colors, with hot-key salting.
+"""Enrichment: join readings to cars, models and colors.
 
 Readings are the large side and their ``car_id`` is skewed: one car may send
-a large share of all messages.  A plain shuffle join would send all of that
-car's rows to one task.  In batch, adaptive execution's skew join splits such
-a partition at run time.  Streaming micro-batches get no such split, so there
-``hot_keys`` finds the heavy keys with a partially aggregated count (each map
-task sends one row per key it saw) and ``salted_join`` spreads each hot key
-over several buckets, copying only the matching right-side rows into each
-bucket.  Results are exactly those of the plain inner join.
+a large share of all messages.  A shuffle join would send all of that car's
+rows to one task; adaptive execution's skew join splits such a partition at run
+time, in batch and in each micro-batch of the streaming job.
 """
 
 from __future__ import annotations
@@ -18,80 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carpulse.functions.columns import SUMMARY_COLORS, expected_gear
-from carpulse.session import partitioned_snapshot
-
-# A key is hot when it has at least this many rows: roughly one task's worth.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted; the rest take the plain join path.
-MAX_HOT_KEYS = 10_000
 
 READING_COLUMNS = ["event_id", "event_time", "car_id", "speed", "rpm", "gear"]
 ENRICHED_COLUMNS = READING_COLUMNS + ["driver_id", "brand_name", "model_name", "color_name", "expected_gear"]
 
-_SALTS = "_salts"
-_SALT = "_salt"
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``min_rows`` rows and the number of buckets each needs.
-
-    At most ``max_keys`` keys (the heaviest) are returned, so the result has a
-    proven size bound and can be broadcast.  Keys beyond the cap are still
-    joined exactly, by the plain path.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") >= F.lit(min_rows))
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_keys)
-        .select(key, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias(_SALTS))
-    )
-
-
-def salt_left(left: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add the salt bucket of each left row: ``hash(row) mod salts`` for hot
-    keys, 0 otherwise.  Hashing the row's content keeps the choice stable when
-    a task is retried."""
-    h = F.broadcast(hot.select(key, _SALTS))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salt = F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))
-    return left.join(h, key, "left").withColumn(_SALT, salt).drop(_SALTS)
-
-
-def salt_right(right: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Copy each right row of a hot key once per salt bucket; cold rows get bucket 0."""
-    h = F.broadcast(hot.select(key, _SALTS))
-    buckets = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - F.lit(1)))
-    return right.join(h, key, "left").withColumn(_SALT, buckets).drop(_SALTS)
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys across salt buckets.
-
-    Each left row of a hot key goes to one bucket; each right row of a hot key
-    is copied into every bucket.  With ``hot`` None this is the plain join.
-    """
-    if hot is None:
-        return left.join(right, key)
-    return salt_left(left, key, hot).join(salt_right(right, key, hot), [key, _SALT]).drop(_SALT)
-
-
-def salted_side(right: DataFrame, key: str, hot: DataFrame | None, partitions: int) -> DataFrame:
-    """The right side of a long-running join, prepared once: salted for hot
-    keys, hash-partitioned on the join keys and snapshotted, so each
-    micro-batch shuffles only its own rows to meet it."""
-    if hot is None:
-        return partitioned_snapshot(right, partitions, key)
-    return partitioned_snapshot(salt_right(right, key, hot), partitions, key, _SALT)
-
-
-def join_prepared(left: DataFrame, prepared: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-    """Join ``left`` to a side made by ``salted_side`` with the same ``hot``."""
-    if hot is None:
-        return left.join(prepared, key)
-    return salt_left(left, key, hot).join(prepared, [key, _SALT]).drop(_SALT)
-
-
 def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of a large left side with a lookup table on one key.
 
@@ -101,11 +27,11 @@ def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key)
 
 
-def join_cars(readings: DataFrame, cars: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def join_cars(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Attach each reading to every cars row with the same ``car_id``."""
     r = readings.select(*READING_COLUMNS)
     c = cars.select("car_id", "driver_id", "model_id", "color_id")
-    return salted_join(r, c, "car_id", hot).select(*READING_COLUMNS, "driver_id", "model_id", "color_id")
+    return r.join(c, "car_id").select(*READING_COLUMNS, "driver_id", "model_id", "color_id")
 
 
 def join_models(car_matched: DataFrame, models: DataFrame) -> DataFrame:
@@ -128,20 +54,14 @@ def project_enriched(joined: DataFrame, speed: str | Column = "speed") -> DataFr
     )
 
 
-def enrich(readings: DataFrame, profile: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def enrich(readings: DataFrame, profile: DataFrame) -> DataFrame:
     """Enrich readings with driver, brand, model, color and expected gear.
 
     ``profile`` is the car profile (cars joined to models and colors).  One
     output row per matching combination; null or unknown keys drop the reading.
     """
     r = readings.select(*READING_COLUMNS)
-    return project_enriched(salted_join(r, profile, "car_id", hot))
-
-
-def enrich_prepared(readings: DataFrame, prepared: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``enrich`` against a car profile prepared once by ``salted_side``."""
-    r = readings.select(*READING_COLUMNS)
-    return project_enriched(join_prepared(r, prepared, "car_id", hot))
+    return project_enriched(r.join(profile, "car_id"))
 
 
 def enriched_counts(readings: DataFrame, profile: DataFrame, **flags: Column) -> DataFrame:

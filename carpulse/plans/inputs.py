@@ -50,7 +50,6 @@ def enriched_readings(
     root: str,
     readings: DataFrame | None = None,
     where: Column | None = None,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Decoded sensor readings enriched with the dimensions under ``root``.
 
@@ -61,14 +60,13 @@ def enriched_readings(
     A car that sends a large share of all messages makes one shuffle partition
     of the join far larger than the rest.  In batch, adaptive execution splits
     such a partition at run time from the shuffle statistics (skew join), with
-    no extra pass over the data.  ``hot`` (from ``hot_keys``, e.g. kept from an
-    earlier run) salts the named cars explicitly instead.
+    no extra pass over the data.
     """
     r = sensor_readings(spark, root) if readings is None else readings
     if where is not None:
         r = r.withColumn("expected_gear", expected_gear("speed")).where(where).drop("expected_gear")
     dims = dimensions(spark, root)
-    return enrich(r, dims.profile, hot)
+    return enrich(r, dims.profile)
 
 
 # DuckDB statements of the decoding above, over the captures registered as

@@ -6,8 +6,8 @@ Every reader yields the columns a broker stream source yields (``key``,
 carried the messages.
 
 * ``KafkaTransport``: a live broker.  Needs the broker connector package.
-* ``FileTransport``: one folder per topic under a root.  Streaming writes go
-  through the file sink, whose commit log makes each micro-batch atomic, so a
+* ``FileTransport``: one folder per topic under a root.  A micro-batch appears
+  in it whole or not at all (by the file sink's commit log or ``publish_once``), so a
   chain of file-backed stages restarts from its checkpoints without loss or
   repeats.
 * Captures: a Parquet table holding broker records, read whole or as a stream.
@@ -15,6 +15,7 @@ carried the messages.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +116,7 @@ def read_topic(
                                       starting_timestamp_ms=starting_timestamp_ms,
                                       max_offsets_per_trigger=max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.schema(TOPIC_RECORD)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     records = reader.parquet(transport.path(topic))
@@ -130,7 +131,7 @@ def read_topic_batch(spark: SparkSession, transport: Transport, topic: str) -> D
         opts = transport.read_options(topic)
         opts.pop("failOnDataLoss", None)
         return spark.read.format("kafka").options(**opts).option("endingOffsets", "latest").load()
-    return spark.read.schema(TOPIC_RECORD).parquet(transport.path(topic))
+    return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(transport.path(topic))
 
 
 def write_topic(
@@ -170,6 +171,29 @@ def publish(df: DataFrame, transport: Transport, topic: str) -> None:
         _as_records(df, topic).write.mode("append").parquet(transport.path(topic))
 
 
+def publish_once(df: DataFrame, transport: Transport, topic: str, name: str) -> None:
+    """``publish`` for a batch that may be repeated after a failure.
+
+    In a file topic the batch is a folder called ``name``. It is written under a
+    hidden name and then renamed, so readers see all of it or nothing, and a
+    batch that is there already is passed over. This needs a file system that
+    renames folders in one step. A broker topic may get a repeated batch twice.
+    """
+    if isinstance(transport, KafkaTransport):
+        publish(df, transport, topic)
+        return
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{transport.path(topic)}/{name}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        return
+    hidden = f"{transport.path(topic)}/_{uuid.uuid4().hex}"
+    _as_records(df, topic).write.parquet(hidden)
+    if not files.rename(hadoop.Path(hidden), folder):
+        raise OSError(f"could not publish {hidden} as {folder}")
+
+
 def capture(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A captured topic table (broker records in Parquet), read as a batch."""
     return spark.read.parquet(table_path(root, table))

@@ -20,19 +20,19 @@ from pyspark.sql.streaming import StreamingQuery
 from carpulse.functions.columns import MAX_RPM, MAX_SPEED, SUMMARY_COLORS
 from carpulse.operators.alerts import detect_alerts
 from carpulse.operators.dimensions import Dimensions
-from carpulse.operators.enrichment import enrich, enrich_prepared, salted_side
+from carpulse.operators.enrichment import enrich
 from carpulse.operators.summary import WATERMARK_DELAY, by_color, summarize_alerts, summarize_windows, with_event_time
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC, READING, SENSOR_TOPIC
 from carpulse.sources.messages import decode_json, encode_json
-from carpulse.sources.topics import Transport, ensure_topic, read_topic, write_topic
+from carpulse.sources.topics import Transport, ensure_topic, publish_once, read_topic, write_topic
 
 # The summary re-emits its totals on this cadence.
 SUMMARY_TRIGGER = {"processingTime": "1 minute"}
 
 
-def enrichment_transform(records: DataFrame, dims: Dimensions, hot: DataFrame | None = None) -> DataFrame:
+def enrichment_transform(records: DataFrame, dims: Dimensions) -> DataFrame:
     """Raw sensor records to enriched JSON messages (``value``)."""
-    return encode_json(enrich(decode_json(records, READING), dims.profile, hot))
+    return encode_json(enrich(decode_json(records, READING), dims.profile))
 
 
 def detection_transform(records: DataFrame, match: str = "all", max_speed: int = MAX_SPEED, max_rpm: int = MAX_RPM) -> DataFrame:
@@ -72,25 +72,21 @@ def run_enrichment(
     checkpoint: str,
     topic: str = ENRICHED_TOPIC,
     trigger: dict | None = None,
-    hot: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start enrichment: append enriched messages to ``topic`` as data arrives.
 
-    ``hot`` (from ``hot_keys``, bounded in size) names cars to salt in the
-    join, since adaptive skew-join splitting does not apply to micro-batches.
-    It is materialized once, at start, into the checkpoint folder, and the car
-    profile is salted, hash-partitioned and snapshotted once for it, so each
-    micro-batch only shuffles its own readings.
+    Each micro-batch is joined as a batch of its own, where adaptive execution
+    splits the shuffle partition of a car that sends a large share of the
+    messages. A micro-batch that is repeated after a failure reaches a file
+    topic once, and a broker topic at least once.
     """
-    if hot is None:
-        transform = enrichment_transform(records, dims)
-    else:
-        hot = hot.checkpoint(eager=True)
-        partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        prepared = salted_side(dims.profile, "car_id", hot, partitions)
-        dims.derived.append(prepared)
-        transform = encode_json(enrich_prepared(decode_json(records, READING), prepared, hot))
-    return write_topic(transform, sink, topic, checkpoint, trigger, "append", "enrichment")
+    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
+        # The query keeps its id for as long as it keeps its checkpoint.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish_once(enrichment_transform(batch, dims), sink, topic, f"{query}-{batch_id}")
+
+    writer = records.select("value").writeStream.foreachBatch(enrich_batch).option("checkpointLocation", checkpoint)
+    return writer.queryName("enrichment").trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 
 def run_detection(
@@ -194,16 +190,14 @@ def start_chain(
     summary_sink: SnapshotSink | None = None,
     raw_records: DataFrame | None = None,
     trigger: dict | None = None,
-    hot: DataFrame | None = None,
     summary_trigger: dict | None = None,
     max_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start enrichment, detection and the summary together, linked by topics.
 
     The three run concurrently until stopped (``spark.streams.awaitAnyTermination``).
-    ``raw_records`` replaces the raw sensor topic, e.g. with a capture; ``hot``
-    names cars to salt in enrichment. ``trigger`` drives enrichment and
-    detection; the summary has ``summary_trigger``, every minute by default.
+    ``raw_records`` replaces the raw sensor topic, e.g. with a capture.
+    ``trigger`` drives enrichment and detection; the summary has ``summary_trigger``, every minute by default.
     ``max_per_trigger`` bounds a micro-batch (broker records, or files of a file
     topic), so that a chain started on a full topic catches up in steps.
     """
@@ -211,7 +205,7 @@ def start_chain(
         ensure_topic(spark, transport, topic)
     raw = raw_records if raw_records is not None else read_topic(
         spark, transport, SENSOR_TOPIC, fail_on_data_loss=False, max_per_trigger=max_per_trigger)
-    q1 = run_enrichment(raw, dims, transport, checkpoints.enrichment, trigger=trigger, hot=hot)
+    q1 = run_enrichment(raw, dims, transport, checkpoints.enrichment, trigger=trigger)
     q2 = run_detection(read_topic(spark, transport, ENRICHED_TOPIC, max_per_trigger=max_per_trigger), transport, checkpoints.detection, trigger=trigger)
     alerts = read_topic(spark, transport, ALERT_TOPIC, max_per_trigger=max_per_trigger)
     if summary_sink is None:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carpulse.operators.dimensions import load_dimensions
-from carpulse.operators.enrichment import hot_keys
 from carpulse.plans.alerts import ALERTS_BY_COLOR_SQL
 from carpulse.plans.inputs import (
     ALERT_TABLE,
@@ -27,7 +26,7 @@ from carpulse.plans.inputs import (
     decoded_sql,
 )
 from carpulse.plans.sensors import ALERT_SUMMARY_SQL
-from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_OUT, ENRICHED_TOPIC, READING, TOPIC_RECORD
+from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_OUT, ENRICHED_TOPIC, TOPIC_RECORD
 from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
 from carpulse.sources.topics import FileTransport, capture, capture_stream, ensure_topic, read_topic, read_topic_batch
@@ -104,25 +103,14 @@ def empty_summary(spark: SparkSession, transform) -> DataFrame:
     return transform(spark.createDataFrame([], TOPIC_RECORD))
 
 
-def _dims(spark: SparkSession, root: str):
-    # Enrichment with hot cars snapshots its own salted copy of the profile.
-    return load_dimensions(spark, root)
-
-
-def _hot_from_capture(spark: SparkSession, root: str) -> DataFrame:
-    return hot_keys(decode_json(capture(spark, root, SENSOR_TABLE), READING), "car_id")
-
-
 def enrich_stream(spark: SparkSession, root: str) -> DataFrame:
     """Enrichment run as a stream over the raw sensor capture; its published
-    messages decoded back.  Dimensions are read once, when the job starts;
-    hot cars are counted on the capture first (one extra read of ``car_id``)
-    and salted in the join."""
+    messages decoded back.  Dimensions are read once, when the job starts."""
     run = scratch_dir(spark, "enrich_stream")
     topics = FileTransport(f"{run}/topics")
-    dims = _dims(spark, root)
+    dims = load_dimensions(spark, root, cache=True)
     q = run_enrichment(capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH), dims, topics, f"{run}/checkpoints/enrichment",
-                       trigger=DRAIN, hot=_hot_from_capture(spark, root))
+                       trigger=DRAIN)
     q.awaitTermination()
     dims.unpersist()
     return decode_json(read_topic_batch(spark, topics, ENRICHED_TOPIC), ENRICHED_OUT)
@@ -187,13 +175,12 @@ def chained_alert_summary(spark: SparkSession, root: str, console: bool = True)
     """
     run = scratch_dir(spark, "chain")
     topics = FileTransport(f"{run}/topics")
-    dims = _dims(spark, root)
+    dims = load_dimensions(spark, root, cache=True)
     sink = SnapshotSink(f"{run}/snapshots", console=console)
     paths = ChainPaths(f"{run}/checkpoints/enrichment", f"{run}/checkpoints/detection", f"{run}/checkpoints/summary")
     queries = start_chain(spark, topics, dims, paths, sink,
                           raw_records=capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH),
-                          trigger={"processingTime": "1 second"}, summary_trigger={"processingTime": "1 second"},
-                          hot=_hot_from_capture(spark, root))
+                          trigger={"processingTime": "1 second"}, summary_trigger={"processingTime": "1 second"})
     try:
         for q in queries:
             q.processAllAvailable()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from carpulse.functions import rules_all, rules_any
 from carpulse.operators.alerts import audit_categories, detect_alerts, rule_breakdown
 from carpulse.operators.dimensions import car_colors, car_models, car_profile, generate_cars
-from carpulse.operators.enrichment import enrich, enriched_counts, hot_keys, join_cars, join_colors, join_models, summarize_enriched
+from carpulse.operators.enrichment import enrich, enriched_counts, join_cars, join_colors, join_models, summarize_enriched
 from carpulse.operators.summary import summarize_alerts
 from carpulse.schemas import CARS, ENRICHED, READING
-from tests.helpers import bag, expected_gear, keep_all, keep_any, rule_values
+from tests.helpers import expected_gear, keep_all, keep_any, rule_values
 
 CARS_ROWS = [
     ("1000001", "100000001", "1", "1"),
@@ -87,24 +87,11 @@ def test_repeated_car_row_multiplies_and_silver_counts(spark):
     assert (s.num_of_rows, s.num_of_silver) == (4, 2)
 
 
-def test_salted_join_equals_plain_join(spark):
-    cars = CARS_ROWS + [("1000001", "100000099", "2", "2")]
-    hot_rows = [(f"h{i}", "1000001", 100 + i % 50, 7000, i % 7 + 1, None, None) for i in range(300)]
-    r = readings_df(spark, READINGS + hot_rows)
-    p = profile(spark, cars)
-    hot = hot_keys(r, "car_id", min_rows=40, max_keys=5)
-    assert [(x.car_id, x._salts) for x in hot.collect()] == [("1000001", 8)]
-    salted = enrich(r, p, hot)
-    plain = enrich(r, p, None)
-    assert bag(salted.collect()) == bag(plain.collect())
-    assert salted.count() == 2 * (300 + 6) + 7
-
-
 def test_join_steps_match_brute_force(spark):
     cars = CARS_ROWS + [CARS_ROWS[0], (None, "1", "1", "1"), ("1000006", None, " 4", "04")]
     r = readings_df(spark)
     c = spark.createDataFrame(cars, CARS)
-    jc = join_cars(r, c, hot_keys(r, "car_id", min_rows=2))
+    jc = join_cars(r, c)
     expect = [(e, c2[1], c2[2], c2[3]) for e, cid, *_ in READINGS for c2 in cars if cid is not None and c2[0] == cid]
     assert Counter((x.event_id, x.driver_id, x.model_id, x.color_id) for x in jc.collect()) == Counter(expect)
     jm = join_models(jc, car_models(spark))

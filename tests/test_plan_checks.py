@@ -6,14 +6,13 @@ import io
 
 import pytest
 
-from carpulse.operators.dimensions import car_colors, car_models, car_profile, load_dimensions
-from carpulse.operators.enrichment import enrich, hot_keys
+from carpulse.operators.dimensions import Dimensions, car_colors, car_models, car_profile
+from carpulse.operators.enrichment import enrich
 from carpulse.plans import alerts, dimensions, enriched, sensors, topics
-from carpulse.plans.inputs import sensor_readings
-from carpulse.schemas import CARS, READING
+from carpulse.schemas import CARS, READING, SENSOR_TOPIC
 from carpulse.session import scratch_dir
-from carpulse.sources.topics import FileTransport, capture_stream
-from carpulse.streaming.jobs import run_enrichment
+from carpulse.sources.topics import FileTransport, publish, read_topic
+from carpulse.streaming import jobs
 
 
 def plan_text(df, mode="formatted"):
@@ -38,22 +37,25 @@ def conf(spark, **settings):
                 spark.conf.set(k, v)
 
 
+# Small thresholds, so that test data counts as skewed.
+SPLIT_HOT_KEYS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
 def test_hot_car_partition_is_split_at_run_time(spark):
     hot = [(f"h{i}", "t", "1000001", 150, 7000, 1) for i in range(30000)]
     cold = [(f"c{i}", "t", str(1000002 + i % 50), 150, 7000, 1) for i in range(600)]
     readings = spark.createDataFrame(hot + cold, READING)
     cars = spark.createDataFrame([(str(1000001 + i), "d", "1", "1") for i in range(60)], CARS)
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with conf(spark, **settings):
+    with conf(spark, **SPLIT_HOT_KEYS):
         out = enrich(readings, car_profile(cars, car_models(spark), car_colors(spark)))
         assert len(out.collect()) == 30600
         text = plan_text(out, "simple")
@@ -95,21 +97,22 @@ def test_broker_time_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in text
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_stream_shuffles_only_its_own_readings(spark, small, salted):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-    with conf(spark, **settings):
-        run = scratch_dir(spark, "copartition")
-        dims = load_dimensions(spark, small, cache=True)
-        hot = hot_keys(sensor_readings(spark, small), "car_id", min_rows=20) if salted else None
-        q = run_enrichment(capture_stream(spark, small, "sensor_messages"), dims, FileTransport(f"{run}/t"), f"{run}/c",
-                           trigger={"availableNow": True}, hot=hot)
-        q.awaitTermination()
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            q.explain()
-        dims.unpersist()
-    final = out.getvalue().split("== Initial Plan ==")[0]
-    assert "SortMergeJoin" in final
-    assert final.count("Exchange hashpartitioning(car_id") == 1
-    assert "InMemoryTableScan" in final
+def test_stream_splits_a_hot_car(spark, monkeypatch):
+    plans = []
+
+    def keep_plan(messages, *_):
+        messages.collect()
+        plans.append(plan_text(messages, "simple"))
+
+    monkeypatch.setattr(jobs, "publish_once", keep_plan)
+    run = scratch_dir(spark, "hot-car")
+    topics = FileTransport(f"{run}/topics")
+    hot = [(f'{{"event_id": "{i}", "car_id": "1000001", "speed": 150, "rpm": 7000, "gear": 1}}',) for i in range(30000)]
+    cold = [(f'{{"event_id": "c{i}", "car_id": "{1000002 + i % 50}", "speed": 150, "rpm": 7000, "gear": 1}}',) for i in range(600)]
+    publish(spark.createDataFrame(hot + cold, "value string"), topics, SENSOR_TOPIC)
+    cars = spark.createDataFrame([(str(1000001 + i), "d", "1", "1") for i in range(60)], CARS)
+    models, colors = car_models(spark), car_colors(spark)
+    dims = Dimensions(cars, models, colors, car_profile(cars, models, colors).checkpoint())
+    with conf(spark, **SPLIT_HOT_KEYS):
+        jobs.run_enrichment(read_topic(spark, topics, SENSOR_TOPIC), dims, topics, f"{run}/c", trigger={"availableNow": True}).awaitTermination()
+    assert len(plans) == 1 and "SortMergeJoin(skew=true)" in plans[0]

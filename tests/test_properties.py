@@ -1,12 +1,9 @@
-"""Property tests over generated inputs: event-time parsing and salted joins."""
-
-from collections import Counter
+"""Property tests over generated inputs: event-time parsing."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from carpulse.functions import parse_event_time
-from carpulse.operators.enrichment import hot_keys, salted_join
 from tests.helpers import parse_time
 
 SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -32,21 +29,3 @@ def test_event_time_parsing_matches_reference_parser(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_event_time("t")).collect()]
     assert got == [parse_time(t) for t in texts]
-
-
-KEYS = st.sampled_from(["a", "b", "c", None, "d "])
-
-
-@SETTINGS
-@given(
-    left=st.lists(st.tuples(KEYS, st.integers(0, 5)), min_size=0, max_size=80),
-    right=st.lists(st.tuples(KEYS, st.integers(0, 3)), min_size=0, max_size=10),
-    min_rows=st.integers(1, 30),
-    max_keys=st.integers(1, 3),
-)
-def test_salted_join_equals_plain_join(spark, left, right, min_rows, max_keys):
-    lf = spark.createDataFrame(left, "k string, v int")
-    rf = spark.createDataFrame(right, "k string, w int")
-    expect = Counter((lk, lv, rw) for lk, lv in left for rk, rw in right if lk is not None and lk == rk)
-    out = salted_join(lf, rf, "k", hot_keys(lf, "k", min_rows=min_rows, max_keys=max_keys))
-    assert Counter((r.k, r.v, r.w) for r in out.collect()) == expect

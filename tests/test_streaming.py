@@ -5,17 +5,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from carpulse.operators.alerts import detect_alerts
-from carpulse.operators.dimensions import load_dimensions
-from carpulse.operators.enrichment import hot_keys
 from carpulse.operators.summary import by_color, summarize_alerts
 from carpulse.plans import alerts, sensors
-from carpulse.plans.inputs import sensor_readings
-from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_OUT, ENRICHED_TOPIC
+from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC
 from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
-from carpulse.sources.topics import FileTransport, capture_stream, publish, read_topic, read_topic_batch
+from carpulse.sources.topics import FileTransport, publish, publish_once, read_topic, read_topic_batch
 from carpulse.streaming import drills, replay
-from carpulse.streaming.jobs import SnapshotSink, run_enrichment, run_snapshots, summary_transform, window_transform
+from carpulse.streaming.jobs import SnapshotSink, run_snapshots, summary_transform, window_transform
 from tests.helpers import bag
 
 DRAIN = {"availableNow": True}
@@ -131,14 +128,9 @@ def test_windows_late_replay_drops_rows_behind_the_watermark(spark, medium):
     assert len(late) < len(batch)
 
 
-def test_salted_stream_enrichment_equals_batch(spark, small):
-    run = scratch_dir(spark, "salted_stream")
-    topics = FileTransport(f"{run}/topics")
-    dims = load_dimensions(spark, small)
-    hot = hot_keys(sensor_readings(spark, small), "car_id", min_rows=5)
-    assert hot.count() > 1
-    q = run_enrichment(capture_stream(spark, small, "sensor_messages"), dims, topics, f"{run}/chk", trigger=DRAIN, hot=hot)
-    q.awaitTermination()
-    dims.unpersist()
-    got = decode_json(read_topic_batch(spark, topics, ENRICHED_TOPIC), ENRICHED_OUT)
-    assert bag(got.collect()) == bag(sensors.enrich_readings(spark, small).collect())
+def test_repeated_batch_is_published_once(spark):
+    topics = FileTransport(scratch_dir(spark, "once") + "/topics")
+    for name, value in (("q-0", "a"), ("q-1", "b"), ("q-1", "b"), ("r-1", "c")):
+        publish_once(spark.createDataFrame([(value,)], "value string"), topics, ENRICHED_TOPIC, name)
+    values = [bytes(r.value).decode() for r in read_topic_batch(spark, topics, ENRICHED_TOPIC).collect()]
+    assert sorted(values) == ["a", "b", "c"]
