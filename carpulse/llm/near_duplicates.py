@@ -4,7 +4,9 @@ Two permutations make the whole signature. The first spreads a document's
 shingles over the numbers below 2^32; the second, shifted by one more place for
 each coordinate, ranks them, and the least rank is kept. Coordinates are joined
 into bands; documents that share a band are candidates. Links are confirmed on
-the full shingle sets, and linked documents form components.
+the full shingle sets, and linked documents form components. In a large band
+only neighbours are compared at first. Where that leaves a band in several
+components, its members are searched exactly, by their rarest shingles.
 
 Documents with equal sets are one class from the start, so a text copied a
 million times costs as much as one.
@@ -27,6 +29,8 @@ from carpulse.session import scratch_dir
 SHINGLE_WORDS = 5
 # At a similarity of 0.85 a pair shares no band once in 100,000 times.
 BANDS, BAND_ROWS = 20, 5
+# Counters for how common shingles are. Shingles that share one only slow the exact search down.
+COUNTERS = 1 << 22
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -111,13 +115,13 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a band and are close enough in size.
+    """``band``, ``a`` and ``b``: neighbours in a band that are close enough in size.
 
     The members of all bands are sorted together by band and size, so one
     frequent band is spread over many tasks. Each member is paired with the one
     before it and the first of its band in the task; the ends of each task's
-    stretch are paired in a second, small step. That keeps all members of a band
-    connected without forming all pairs.
+    stretch are paired in a second, small step. So all members of a band that are
+    close enough in size are connected, directly or not, without forming all pairs.
     """
     members = classes.select(F.explode("bands").alias("band"), "n_shingles", "set_id")
     ordered = members.repartitionByRange("band", "n_shingles", "set_id").sortWithinPartitions("band", "n_shingles", "set_id")
@@ -152,20 +156,24 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     found = ordered.mapInArrow(pair, "band long, a binary, b binary, size_a long, size_b long").select("band", "a", "b").checkpoint()
     ends = found.where("b is null")
     firsts = ends.groupBy("band").agg(F.min("a").alias("first"))
-    across = ends.join(firsts, "band").where("a <> first").select(F.col("first").alias("a"), F.col("a").alias("b"))
-    return found.where("b is not null").select("a", "b").unionAll(across).distinct()
+    across = ends.join(firsts, "band").where("a <> first").select("band", F.col("first").alias("a"), F.col("a").alias("b"))
+    return found.where("b is not null").unionAll(across)
+
+
+def texts_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the documents that stand for the sets in ``wanted``."""
+    holders = classes.join(wanted.select("set_id"), "set_id").select("doc_id")
+    return docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
 
 
 def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have a Jaccard similarity of ``percent`` in a hundred or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = classes.join(needed, "set_id").select("doc_id")
-
     def shingles(texts: list) -> list:
         sets = shingle_sets(texts)
         return [set_ids(sets), [s.view(np.int64) for s in sets]]
 
-    sets = map_rows(docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text"), "set_id binary, shingles array<long>", shingles)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = map_rows(texts_of(docs, classes, needed), "set_id binary, shingles array<long>", shingles)
     sets = sets.where("set_id is not null").dropDuplicates(["set_id"])
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
@@ -176,6 +184,83 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, perce
     )
 
 
+def unsettled_sets(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id`` and ``root`` of the members of bands that hold uncompared pairs of different components.
+
+    ``pairs`` connects all members of a band that can be alike, so a band whose
+    pairs each lie in one component has nothing left to find.
+    """
+    a, b = (roots.select(F.col("vertex").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    rooted = pairs.join(a, "a", "left").join(b, "b", "left").select(
+        "band", "a", "b", F.coalesce("root_a", "a").alias("root_a"), F.coalesce("root_b", "b").alias("root_b")).checkpoint()
+    # A band with a single pair has been compared as a whole.
+    left = rooted.groupBy("band").agg(
+        F.max(F.col("root_a") != F.col("root_b")).alias("apart"), F.min(F.struct("a", "b")).alias("least"), F.max(F.struct("a", "b")).alias("most"),
+    ).where("apart and least <> most").select("band")
+    members = F.explode(F.array(*(F.struct(F.col(c).alias("set_id"), F.col(f"root_{c}").alias("root")) for c in "ab")))
+    return rooted.join(left, "band", "left_semi").select(members.alias("one")).select("one.*").distinct()
+
+
+def pairs_by_rare_shingles(docs: DataFrame, classes: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in ``wanted`` that can be alike and have different roots.
+
+    Shingles are put in one order, rare ones first. Two sets that are alike
+    share one of their first shingles: the larger set's first fifth or so, and
+    half as many of the smaller one's. What a template gives to all its
+    documents comes last, so it brings no pairs about. ``marks`` tell for 256
+    parts of each set whether they are odd; where two sets differ in marks, they
+    differ in at least one shingle, which rules out most other pairs.
+    """
+    texts = texts_of(docs, classes, wanted)
+
+    def tally(texts: list) -> list:
+        sets = shingle_sets(texts)
+        return [*np.unique((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), return_counts=True)]
+
+    counted = map_rows(texts, "counter long, n long", tally).groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    # Powers of two are exact enough for an order.
+    common = np.zeros(COUNTERS, np.uint8)
+    common[counted["counter"].to_numpy()] = np.log2(counted["n"].to_numpy()).astype(np.uint8)
+
+    def first_shingles(texts: list) -> list:
+        sets = [s for s in shingle_sets(texts) if len(s)]
+        firsts = [s[np.lexsort((s, common[s % np.uint64(COUNTERS)]))][:len(s) + 1 - -(-percent * len(s) // 100)] for s in sets]
+        lengths = [len(f) for f in firsts]
+        odd = [np.packbits((np.bincount((s >> np.uint64(56)).astype(int), minlength=256) & 1).astype(bool)).view(np.int64) for s in sets]
+        marks = np.repeat(np.array(odd, np.int64).reshape(-1, 4), lengths, axis=0)
+        return [
+            np.concatenate([*firsts, np.zeros(0, np.uint64)]).view(np.int64),
+            [name for name, n in zip(set_ids(sets), lengths, strict=True) for _ in range(n)],
+            np.repeat([len(s) for s in sets], lengths), np.concatenate([*map(np.arange, lengths), np.zeros(0, int)]), *marks.T,
+        ]
+
+    marks = [f"marks_{i}" for i in range(4)]
+    firsts = map_rows(texts, f"shingle long, set_id binary, size long, at long, {', '.join(f'{m} long' for m in marks)}", first_shingles).join(wanted, "set_id")
+    small, large = (firsts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "root", "size", "at", *marks))) for side in "ab")
+    small = small.where(f"(size_a - at_a) * {100 + percent} >= {2 * percent} * size_a")
+    differ = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in marks)
+    return (
+        small.join(large, "shingle")
+        .where("root_a <> root_b and (size_a < size_b or size_a = size_b and set_id_a < set_id_b)")
+        # What the two can still share from here on.
+        .where(f"least(size_a - at_a, size_b - at_b) * {100 + percent} >= {percent} * (size_a + size_b)")
+        .where(f"(size_a + size_b - ({differ})) * {100 + percent} >= {2 * percent} * (size_a + size_b)")
+        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    )
+
+
+def linked_sets(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``vertex`` and ``root`` of all sets that are linked to others."""
+    pairs = candidate_pairs(classes, percent).checkpoint()
+    links = confirmed_links(docs, classes, pairs.select("a", "b").distinct(), percent).checkpoint()
+    roots = connected_components(links)
+    wanted = unsettled_sets(pairs, roots).checkpoint()
+    if not wanted.take(1):
+        return roots
+    more = confirmed_links(docs, classes, pairs_by_rare_shingles(docs, classes, wanted, percent).checkpoint(), percent).checkpoint()
+    return connected_components(links.unionAll(more)) if more.take(1) else roots
+
+
 def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose five-word shingle sets are similar.
 
@@ -197,8 +282,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .write.parquet(f"{path}/classes")
     )
     classes = spark.read.parquet(f"{path}/classes")
-    pairs = candidate_pairs(classes, percent).checkpoint()
-    roots = connected_components(confirmed_links(docs, classes, pairs, percent))
+    roots = linked_sets(docs, classes, percent)
     named = classes.select("set_id", "doc_id").join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("root", "set_id"))
     least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -70,6 +70,19 @@ def test_near_duplicates_against_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates.find_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_within_one_template(spark):
+    # Made-up documents: pairs that share some words of their own, all from one template that alone does not link them.
+    rng = random.Random(8)
+    template, texts = [f"t{i}" for i in range(300)], []
+    for pair in range(400):
+        both = [f"p{pair}w{i}" for i in range(22)]
+        texts += [" ".join([*template, *both, *(f"p{pair}{side}{i}" for i in range(28))]) for side in "xy"]
+    order = rng.sample(range(800), 800)
+    docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_near_duplicates(docs).collect()}
+    assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(800)}
+
+
 def without_repeats(texts):
     """Removed bytes of every text, window by window."""
     seen, out = set(), []
