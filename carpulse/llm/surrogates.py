@@ -27,11 +27,15 @@ ENTITY = re.compile(
     r"|(?P<phone>(?<![\w+])\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
     r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
-    r"|(?P<key>(?<!\w)(?:(?:AKIA|ASIA)[A-Z0-9]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][\w-]{16,200})(?!\w))"
-    r"|(?<!\w)(?i:token|secret|password|passwd|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[\w+/=.-]{8,500})"
+    r"|(?P<key>(?<!\w)(?:(?:AKIA|ASIA)[A-Z0-9]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][\w-]{16,})(?!\w))"
+    # The keyword may be part of a longer name, but "secretary" is none. A quoted value ends at its quote.
+    r"|(?i:token|secret|password|passwd|api[_-]?key)s?(?:[A-Z\d_-][\w-]*+)?[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+    r"(?P<secret>(?<=\")[^\"\n]{8,}(?=\")|(?<=')[^'\n]{8,}(?=')|[^\s\"'<>,;&(){}\[\]]{8,})"
     r"|(?<!\w)(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Don|Doña|Г-н|Г-жа)\.? "
     r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]{1,30}(?: [^\W\d_a-zà-ÿа-я][^\W\d_]{1,30})?)(?!\w)"
 )
+# Longer values are replaced piece by piece.
+PIECE = 500
 TITLES = tuple("Mr Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Sr Don Doña Г-".split())
 # What each kind keeps as it is: the network of a card, a country code, the top domain, a key's prefix.
 KEPT = {
@@ -68,6 +72,16 @@ def luhn(text: str) -> bool:
     return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def entities_of(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all personal data in a text, in order."""
+    found, at = [], 0
+    while m := ENTITY.search(text, at):
+        kind = m.lastgroup
+        start, at = m.span(kind)
+        found.append((start, at, kind))
+    return found
+
+
 @dataclass
 class Surrogates:
     """Keyed replacements; hold on to the key to keep them the same over time."""
@@ -102,6 +116,8 @@ class Surrogates:
 
     def replace(self, kind: str, text: str) -> str:
         """The surrogate of an entity. Values that break the kind's form are passed over on the cycle."""
+        if len(text) > PIECE:
+            return "".join(self.replace(kind, text[i:i + PIECE]) for i in range(0, len(text), PIECE))
         if (kind, text) in self.made:
             return self.made[kind, text]
         form = [] if kind == "ip" else form_of(kind, text)
@@ -140,10 +156,8 @@ class Surrogates:
         if not any(c in text for c in "@=:0123456789") and not any(t in text for t in TITLES):
             return text, []
         parts, found, at, size = [], [], 0, 0
-        for m in ENTITY.finditer(text):
-            kind = m.lastgroup
-            start, end = m.span(kind)
-            new = self.replace(kind, m[kind])
+        for start, end, kind in entities_of(text):
+            new = self.replace(kind, text[start:end])
             parts += [text[at:start], new]
             size += start - at + len(new)
             found.append({"kind": kind, "start": size - len(new), "length": len(new)})
