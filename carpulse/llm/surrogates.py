@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from carpulse.llm.common import map_rows
 
+# A name's first part, and those after it with the small words between them.
+NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]{1,30}"
+NAMES = rf"{NAME}(?:[ -](?:(?:de|del|la|las|los|da|di|van|von|der|den|y) ){{0,3}}{NAME}){{0,3}}"
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d))"
@@ -32,8 +35,9 @@ ENTITY = re.compile(
     r"|(?i:token|secret|password|passwd|api[_-]?key)s?(?:[A-Z\d_-][\w-]*+)?[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
     r"(?P<secret>(?<=\")[^\"\n]{8,}(?=\")|(?<=')[^'\n]{8,}(?=')|[^\s\"'<>,;&(){}\[\]]{8,})"
     r"|(?<!\w)(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Don|Doña|Г-н|Г-жа)\.? "
-    r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]{1,30}(?: [^\W\d_a-zà-ÿа-я][^\W\d_]{1,30})?)(?!\w)"
+    rf"(?P<name>{NAMES})(?!\w)"
 )
+NAME_PART = re.compile(NAME)
 # Longer values are replaced piece by piece.
 PIECE = 500
 TITLES = tuple("Mr Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Sr Don Doña Г-".split())
@@ -73,13 +77,27 @@ def luhn(text: str) -> bool:
 
 
 def entities_of(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of all personal data in a text, in order."""
-    found, at = [], 0
+    """Start, end and kind of all personal data in a text, in order.
+
+    A name is known by a title somewhere in the text; then all mentions of it
+    count, whole or in part. Later parts that the text also writes in lower case
+    are taken for plain words where they stand alone.
+    """
+    found, names, at = [], set(), 0
     while m := ENTITY.search(text, at):
         kind = m.lastgroup
         start, at = m.span(kind)
         found.append((start, at, kind))
-    return found
+        if kind == "name":
+            first, *others = NAME_PART.findall(m[kind])
+            names |= {first, *(n for n in others if not re.search(rf"(?<!\w){n.lower()}(?!\w)", text))}
+    if names:
+        any_name = "|".join(sorted(names, key=len, reverse=True))
+        mentions = re.compile(rf"(?<!\w)(?:{any_name})(?:[ -](?:{any_name}))*(?!\w)")
+        ends = [0, *(end for _, end, _ in found)]
+        for begin, end in zip(ends, [*(start for start, _, _ in found), len(text)], strict=True):
+            found += [(*m.span(), "name") for m in mentions.finditer(text, begin, end)]
+    return sorted(found)
 
 
 @dataclass
@@ -116,6 +134,8 @@ class Surrogates:
 
     def replace(self, kind: str, text: str) -> str:
         """The surrogate of an entity. Values that break the kind's form are passed over on the cycle."""
+        if kind == "name" and not NAME_PART.fullmatch(text):
+            return NAME_PART.sub(lambda m: self.replace(kind, m[0]), text)
         if len(text) > PIECE:
             return "".join(self.replace(kind, text[i:i + PIECE]) for i in range(0, len(text), PIECE))
         if (kind, text) in self.made:
