@@ -25,7 +25,8 @@ NAMES = rf"{NAME}(?:[ -](?:(?:de|del|la|las|los|da|di|van|von|der|den|y) ){{0,3}
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d))"
-    r"|(?P<card>(?<![\w.+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
+    r"|(?P<card>(?<![\w.+-])(?:[3-6]\d{3}|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)"
+    r"(?:(?:[ -]?\d{4}){3}[ -]?\d{1,3}|(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]?\d{6}[ -]?\d{4,5})(?![\w-]))"
     r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
     r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-]))"
@@ -43,7 +44,7 @@ PIECE = 500
 TITLES = tuple("Mr Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Sr Don Doña Г-".split())
 # What each kind keeps as it is: the network of a card, a country code, the top domain, a key's prefix.
 KEPT = {
-    "email": re.compile(r"\.[A-Za-z]+\Z"), "card": re.compile(r"\A\d"), "phone": re.compile(r"\A\+[1-9]\d{0,2}(?=[ .(-])|\A\+\d"),
+    "email": re.compile(r"\.[A-Za-z]+\Z"), "card": re.compile(r"\A(?:2\d{3}|\d)"), "phone": re.compile(r"\A\+[1-9]\d{0,2}(?=[ .(-])|\A\+\d"),
     "iban": re.compile(r"\A[A-Z]{2}"), "key": re.compile(r"\A(?:AKIA|ASIA|[a-z]+[-_])"),
 }
 DIGITS, HEX = "0123456789", "0123456789abcdef"
@@ -87,6 +88,10 @@ def entities_of(text: str) -> list[tuple[int, int, str]]:
     while m := ENTITY.search(text, at):
         kind = m.lastgroup
         start, at = m.span(kind)
+        if kind == "card" and not luhn(m[kind]):
+            # Another number may begin within this one.
+            at = start + 1
+            continue
         found.append((start, at, kind))
         if kind == "name":
             first, *others = NAME_PART.findall(m[kind])
