@@ -43,6 +43,8 @@ AGAINST_WORDS = frozenset(
     "notice pagination popup promo promoted reader recommended related reply respond rail search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that name texts of others. They hold for articles inside, too.
+OTHERS_WORDS = frozenset("comment comments disqus reader recommended related reply respond".split())
 FOR_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -56,32 +58,48 @@ class Block:
     hint: float  # what the elements around it say, the nearest most
 
 
-def element_hint(tag: str, attributes: str, above: float) -> float:
-    """The verdict of an element and those around it: negative is boilerplate."""
+def element_hint(tag: str, attributes: str, above: tuple[float, bool], wraps: bool) -> tuple[float, bool]:
+    """The verdict of an element and those around it: negative is boilerplate.
+
+    With it comes whether an article inside is bound by it. Words in class, id
+    and role of a page's frame often tell what else is there ("has-sidebar"), so
+    they do not count against an element that ``wraps`` most of the page's text.
+    """
     if tag in AGAINST_TAGS:
-        return -6.0
-    words = {w for m in HINT.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else ()
-    if tag == "header" and above <= 0 or not AGAINST_WORDS.isdisjoint(words):
-        return -6.0
-    if above >= 0 and (tag in FOR_TAGS or not FOR_WORDS.isdisjoint(words)):
-        return 4.0
+        return -6.0, True
+    values = [(m[1] or m[2] or m[3] or "").lower() for m in HINT.finditer(attributes)] if attributes else []
+    words = {w for v in values for w in re.split(r"[^a-z]+", v)}
+    if tag in FOR_TAGS:
+        # An article's classes list its topics; only a whole one says what it is.
+        against = not OTHERS_WORDS.isdisjoint(w for v in values for w in v.split())
+    else:
+        against = tag not in ("html", "body") and not OTHERS_WORDS.isdisjoint(words)
+    if against or tag == "header" and above[0] <= 0:
+        return -6.0, True
+    if not (wraps or tag in FOR_TAGS or tag in ("html", "body") or AGAINST_WORDS.isdisjoint(words)):
+        return -6.0, False
+    if tag in FOR_TAGS and not above[1] or above[0] >= 0 and not FOR_WORDS.isdisjoint(words):
+        return 4.0, False
     return above
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order; white space is one space, references are decoded."""
     out: list[Block] = []
-    stack = [("", 0, 0.0)]  # tag, number, hint
+    stack = [("", 0)]  # tag, number
+    elements = [("", "", 0)]  # tag, attributes, number of the element around it
+    inside = []  # the element of each block
     parts: list[str] = []
-    linked, in_link, number, at = 0, False, 0, 0
+    linked, in_link, at = 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            tag, own, hint = stack[-1]
+            tag, own = stack[-1]
             holder = stack[-2][1] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and len(stack) > 1 else own
-            out.append(Block(text, linked, tag, holder, len(stack), hint))
+            out.append(Block(text, linked, tag, holder, len(stack), 0.0))
+            inside.append(own)
         parts.clear()
         linked = 0
 
@@ -104,10 +122,20 @@ def blocks_of(html: str) -> list[Block]:
             elif tag not in VOID:
                 if stack[-1][0] in CLOSES.get(tag, ()) or stack[-1][0] == "p":
                     stack.pop()
-                number += 1
-                stack.append((tag, number, element_hint(tag, m[4], stack[-1][2])))
+                elements.append((tag, m[4], stack[-1][1]))
+                stack.append((tag, len(elements) - 1))
     parts.append(html[at:])
     close_block()
+    held = [0] * len(elements)
+    for block, own in zip(out, inside, strict=True):
+        held[own] += len(block.text) - block.linked
+    for own in range(len(elements) - 1, 0, -1):
+        held[elements[own][2]] += held[own]
+    hints = [(0.0, False)]
+    for (tag, attributes, around), n in zip(elements[1:], held[1:], strict=True):
+        hints.append(element_hint(tag, attributes, hints[around], 2 * n > held[0]))
+    for block, own in zip(out, inside, strict=True):
+        block.hint = hints[own][0]
     return out
 
 
