@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Rows handed to a batch function at once; bounds a task's memory.
 ROWS_PER_STEP = 512
+# Bits of a filter over digests. Its size does not depend on the data.
+FILTER_BITS = 1 << 22
 
 
 def map_rows(
@@ -60,3 +64,39 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .limit(rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def term_bytes(digits: bool) -> bytes:
+    """A table for ``terms``: A to Z become a to z; all other ASCII but letters, and ``digits`` if wanted, separates."""
+    kept = {c: ord(chr(c).lower()) for c in range(128) if chr(c).isalpha() or digits and chr(c).isdigit()}
+    return bytes(c if c > 127 else kept.get(c, 32) for c in range(256))
+
+
+def terms(text: str | None, table: bytes) -> list[bytes]:
+    """The terms of a whole text in UTF-8, repeats included; a null text has none."""
+    return (text or "").encode().translate(table).split()
+
+
+def digests(words: Sequence[bytes]) -> np.ndarray:
+    """64-bit digests of terms, the same in every process."""
+    flat = np.empty(len(words), object)
+    flat[:] = words
+    return hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
+
+
+def digest_filter(found: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``digest`` in ``found``, and by chance for some others.
+
+    It is as large for a thousand digests as for a billion, so it can go to every
+    task; an exact join must follow. ``passes`` reads it.
+    """
+    words = found.groupBy(F.expr(f"pmod(digest, {FILTER_BITS}) div 64").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(digest, {FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+
+
+def passes(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which digests may be in the filter; none that is in it is missed."""
+    return bits[found.view(np.int64) % FILTER_BITS]

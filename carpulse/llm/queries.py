@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carpulse.llm import (
-    decontamination, extraction, language, near_duplicates, packing, quality, repeats, rules, sharding, surrogates,
+    decontamination, divergence, extraction, language, mixing, near_duplicates, packing, quality, repeats, rules, search, sharding,
+    surrogates,
 )
 from carpulse.llm.common import fold
 
@@ -83,3 +84,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document already occurred earlier, and a digest of the rest."""
     return repeats.remove_repeats(table(spark, root, "documents"), keep_text=False)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return divergence.audit_sources(table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document is taken when sources weigh 1, 2, 3, 1, ... and none is repeated more than three times."""
+    return mixing.mix_sources(table(spark, root, "documents"))
