@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 # Rows handed to a batch function at once; bounds a task's memory.
 ROWS_PER_STEP = 512
@@ -79,9 +79,7 @@ def terms(text: str | None, table: bytes) -> list[bytes]:
 
 def digests(words: Sequence[bytes]) -> np.ndarray:
     """64-bit digests of terms, the same in every process."""
-    flat = np.empty(len(words), object)
-    flat[:] = words
-    return hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def digest_filter(found: DataFrame) -> np.ndarray:

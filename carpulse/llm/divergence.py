@@ -10,55 +10,103 @@ Shares are exact: they are counted in billionths, with integers and decimals.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from carpulse.llm.common import digest_filter, digests, map_rows, passes, term_bytes, terms
 from carpulse.session import scratch_dir
 
 TERMS = term_bytes(digits=False)
-# Entries that a task counts before it passes them on; bounds its memory.
-COUNTED_AT_ONCE = 300_000
-COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.binary()), ("n", pa.int64()), ("docs", pa.int64())])
+# Terms of single documents that a task holds before it sums them up; bounds its memory.
+HELD_AT_ONCE = 2_000_000
+# Documents for each part that the digests are dealt to; bounds the size of a part.
+DOCS_PER_PART = 4096
+COUNTS = "lang string, source string, part int, digests array<long>, n array<long>, docs array<long>, words array<binary>"
 
 
 def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Occurrences (``n``) and documents (``docs``) of each term by language and source, summed up within a task."""
-    kept_bits = np.uint64(2**digest_bits - 1)
+    """Occurrences (``n``) and documents (``docs``) of each term by language and source, summed up within a task.
 
-    def rows(counts: dict, holders: dict) -> pa.RecordBatch:
-        groups = [g for g in counts for _ in counts[g]]
-        words = [w for g in counts for w in counts[g]]
-        columns = [[g[0] for g in groups], [g[1] for g in groups], (digests(words) & kept_bits).view(np.int64), words,
-                   [n for g in counts for n in counts[g].values()], [holders[g][w] for g in counts for w in counts[g]]]
-        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, COUNTS, strict=True)], schema=COUNTS)
+    A row lists the digests of one range (``part``) in ascending order. Rows
+    without a part spell the task's digests out in ``words``.
+    """
+    parts, schema = np.uint64(1 + docs.count() // DOCS_PER_PART), to_arrow_schema(StructType.fromDDL(COUNTS))
+    bits = np.uint64(2**digest_bits - 1)
+
+    def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
+
+    def summed(groups: list, held: list, words: set) -> Iterator[pa.RecordBatch]:
+        group, digest, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.lexsort((digest, group))
+        group, digest = group[order], digest[order]
+        new = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (digest[1:] != digest[:-1])))
+        n, holders = np.add.reduceat(n[order], new), np.diff(np.append(new, len(order)))
+        group, digest = group[new], digest[new]
+        part = ((digest >> np.uint64(32)) * parts >> np.uint64(32)).astype(np.int32)
+        rows = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (part[1:] != part[:-1])))
+        names = [[groups[g][i] for g in group[rows]] for i in range(2)]
+        columns = [*map(pa.array, names), pa.array(part[rows]), *(lists(x, rows) for x in (digest.view(np.int64), n, holders))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), schema[6].type)], schema=schema)
+        words = list(words)
+        for at in range(0, len(words), HELD_AT_ONCE // 100):
+            own = words[at:at + HELD_AT_ONCE // 100]
+            row = dict.fromkeys(schema.names) | {"digests": (digests(own) & bits).view(np.int64), "words": own}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, holders = defaultdict(Counter), defaultdict(Counter)
+        groups: dict[tuple, int] = {}
+        held, words, size = [], set(), 0
         for batch in batches:
             for lang, source, text in zip(*(batch.column(i) for i in range(3)), strict=True):
-                group, words = (lang.as_py(), source.as_py()), terms(text.as_py(), TERMS)
-                counts[group].update(words)
-                holders[group].update(set(words))
-                if len(counts[group]) > COUNTED_AT_ONCE // 8 and sum(map(len, counts.values())) > COUNTED_AT_ONCE:
-                    yield rows(counts, holders)
-                    counts.clear(), holders.clear()
-        yield rows(counts, holders)
-
-    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, digest long, term binary, n long, docs long")
-
-
-def frequent_terms(counted: DataFrame, least_docs: int, *split: str) -> DataFrame:
+                own = Counter(terms(text.as_py(), TERMS))
+                group = groups.setdefault((lang.as_py(), source.as_py()), len(groups))
+                if own:
+                    held.append((np.full(len(own), group), digests(own) & bits, np.fromiter(own.values(), np.int64, len(own))))
+                    words.update(own)
+                    size += len(own)
+                if size > HELD_AT_ONCE:
+                    yield from summed([*groups], held, words)
+                    held, words, size = [], set(), 0
+        if held:
+            yield from summed([*groups], held, words)
+
+    return docs.select("lang", "source", "text").mapInArrow(run, COUNTS)
+
+
+def frequent_terms(counted: DataFrame, least_docs: int) -> DataFrame:
     """For each language and digest in at least ``least_docs`` documents, its occurrences by source."""
-    by_source = counted.groupBy("lang", "source", "digest", *split).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    found = by_source.groupBy("lang", "digest", *split).agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("n"), F.sum("docs").alias("docs"))
-    return found.where(F.col("docs") >= least_docs).drop("docs")
+    def merge(rows: pa.Table) -> pa.Table:
+        names = rows["source"].combine_chunks().dictionary_encode()
+        flat = {c: pa.concat_arrays(rows[c].chunks) for c in ("digests", "n", "docs")}
+        source = np.repeat(names.indices.to_numpy(), np.diff(flat["n"].offsets.to_numpy()))
+        digest, n, docs = (x.flatten().to_numpy() for x in flat.values())
+        order = np.lexsort((source, digest))
+        source, digest, n, docs = source[order], digest[order], n[order], docs[order]
+        new = np.append(True, digest[1:] != digest[:-1])
+        often = np.add.reduceat(docs, np.flatnonzero(new)) >= least_docs
+        kept = often[np.cumsum(new) - 1]
+        source, digest, n = source[kept], digest[kept], n[kept]
+        if not len(digest):
+            return schema.empty_table()
+        each = np.flatnonzero(np.append(True, (digest[1:] != digest[:-1]) | (source[1:] != source[:-1])))
+        source, digest, n = source[each], digest[each], np.add.reduceat(n, each)
+        starts = np.flatnonzero(np.append(True, digest[1:] != digest[:-1]))
+        offsets = pa.array(np.append(starts, len(digest)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, x) for x in (names.dictionary.take(pa.array(source)), pa.array(n))]
+        return pa.table([pa.array([rows["lang"][0].as_py()] * len(starts)), pa.array(digest[starts]), *lists], schema=schema)
+
+    found = "lang string, digest long, sources array<string>, n array<long>"
+    schema = to_arrow_schema(StructType.fromDDL(found))
+    merged = counted.where("part is not null").drop("words").groupBy("lang", "part").applyInArrow(merge, found)
+    return merged.select("lang", "digest", F.map_from_arrays("sources", "n").alias("n"))
 
 
 def spelled(counted: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -66,14 +114,38 @@ def spelled(counted: DataFrame, wanted: DataFrame) -> DataFrame:
     bits = digest_filter(wanted)
 
     def choose(found: list, words: list) -> list:
-        hits = np.flatnonzero(passes(bits, np.array(found, np.int64)))
-        return [[found[i] for i in hits], [words[i] for i in hits]]
+        pairs = [(np.array(d, np.int64), w) for d, w in zip(found, words, strict=True)]
+        hits = [np.flatnonzero(passes(bits, d)) for d, _ in pairs]
+        return [[x for (d, _), h in zip(pairs, hits, strict=True) for x in d[h]], [w[i] for (_, w), h in zip(pairs, hits, strict=True) for i in h]]
 
-    near = map_rows(counted.select("digest", "term"), "digest long, term binary", choose, 1 << 16)
+    near = map_rows(counted.where("part is null").select("digests", "words"), "digest long, term binary", choose, 8)
     found = near.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest"))
     return found.join(wanted.select("digest").distinct(), "digest", "left_semi")
 
 
+def count_by_string(docs: DataFrame, shared: DataFrame, least_docs: int, digest_bits: int) -> DataFrame:
+    """Like ``frequent_terms``, but with the terms themselves, for digests that several terms share."""
+    bits, near = np.uint64(2**digest_bits - 1), digest_filter(shared)
+
+    def choose(langs: list, sources: list, texts: list) -> list:
+        out: list[list] = [[], [], [], [], []]
+        for lang, source, text in zip(langs, sources, texts, strict=True):
+            own = Counter(terms(text, TERMS))
+            found = digests(own) & bits
+            words = [*own]
+            for i in np.flatnonzero(passes(near, found)):
+                for column, value in zip(out, (lang, source, found.view(np.int64)[i], words[i], own[words[i]]), strict=True):
+                    column.append(value)
+        return out
+
+    each = map_rows(docs.select("lang", "source", "text"), "lang string, source string, digest long, term binary, n long", choose)
+    by_source = each.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", "term").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
+    found = by_source.groupBy("lang", "digest", "term").agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("n"), F.sum("docs").alias("docs"))
+    return found.where(F.col("docs") >= least_docs).drop("docs")
+
+
 def share(n: Column, total: Column, vocabulary: Column, smoothing: int = 5) -> Column:
     """A smoothed share in billionths, rounded down, and one. Decimals hold products beyond 64 bits."""
     wide = [x.cast("decimal(19,0)") for x in (n + smoothing, total + smoothing * vocabulary)]
@@ -127,7 +199,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, di
     shared = spelling.where("least <> greatest").select("digest")
     found = by_digest.withColumn("term", F.lit(None).cast("binary"))
     if shared.take(1):  # hardly ever with 64 bits
-        apart = frequent_terms(counted.join(shared, "digest", "left_semi"), least_docs, "term")
+        apart = count_by_string(docs, shared, least_docs, digest_bits)
         found = found.join(shared, "digest", "left_anti").unionByName(apart)
         found.write.parquet(f"{path}/found")
         found = spark.read.parquet(f"{path}/found")
