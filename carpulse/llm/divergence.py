@@ -120,7 +120,8 @@ def spelled(counted: DataFrame, wanted: DataFrame) -> DataFrame:
 
     near = map_rows(counted.where("part is null").select("digests", "words"), "digest long, term binary", choose, 8)
     found = near.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest"))
-    return found.join(wanted.select("digest").distinct(), "digest", "left_semi")
+    # An inner join stays above the aggregation, a semi-join would be pushed below it and see each task's terms.
+    return found.join(wanted.select("digest").distinct(), "digest")
 
 
 def count_by_string(docs: DataFrame, shared: DataFrame, least_docs: int, digest_bits: int) -> DataFrame:
