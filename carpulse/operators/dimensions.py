@@ -112,7 +112,7 @@ class Dimensions:
         self.profile.unpersist()
 
 
-def load_dimensions(spark: SparkSession, root: str, cache: bool = False) -> Dimensions:
+def load_dimensions(spark: SparkSession, root: str, cache: bool = False, suffix: str = "") -> Dimensions:
     """Load the dimensions from ``root`` and derive the car profile.
 
     With ``cache`` (for long-running streams) the profile is written once to
@@ -121,11 +121,12 @@ def load_dimensions(spark: SparkSession, root: str, cache: bool = False) -> Dime
     can split a hot car's partition.  The checkpoint cuts the lineage back to the tables: a block lost
     with an executor is rebuilt from the snapshot, never from tables that may
     have been rewritten since.  The tables are read once, when the job starts;
-    restart the job to pick up rebuilt tables.
+    restart the job to pick up rebuilt tables.  ``suffix`` ends the tables'
+    names, for another version kept beside the one in use.
     """
-    cars = load(spark, root, "cars").select(*CARS.names)
-    models = load(spark, root, "car_models").select(*CAR_MODELS.names)
-    colors = load(spark, root, "car_colors").select(*CAR_COLORS.names)
+    cars = load(spark, root, f"cars{suffix}").select(*CARS.names)
+    models = load(spark, root, f"car_models{suffix}").select(*CAR_MODELS.names)
+    colors = load(spark, root, f"car_colors{suffix}").select(*CAR_COLORS.names)
     profile = car_profile(cars, models, colors)
     if cache:
         profile = profile.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)

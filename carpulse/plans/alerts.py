@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carpulse.functions.columns import SUMMARY_COLORS, parse_event_time, utc_date
 from carpulse.operators.alerts import audit_categories
 from carpulse.operators.dedupe import first_delivery
+from carpulse.operators.incidents import alert_incidents as incidents_of
 from carpulse.operators.summary import by_color, color_counts, summarize_alerts, summarize_days, summarize_sliding, summarize_windows
 from carpulse.plans.inputs import ALERT_TABLE, EVENT_TS_SQL, SUMMARY_MEASURES_SQL, alert_records, decoded_sql
 from carpulse.schemas import ENRICHED
@@ -135,6 +136,11 @@ def hourly_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_windows(_timed_alerts(spark, root), "1 hour")
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of one car that follow one another within 15 minutes, joined into incidents."""
+    return incidents_of(_timed_alerts(spark, root))
+
+
 # DuckDB statements of the queries above, over the captures registered as
 # views under their table names; the tests compare each query with them.
 _ALERTS = decoded_sql(ALERT_TABLE)
@@ -245,3 +251,13 @@ FROM (VALUES ('undecodable'), ('all_rules'), ('some_rules'), ('no_rule'), ('unde
 LEFT JOIN tagged AS t ON t.category = c.category
 GROUP BY c.category
 """
+
+ALERT_INCIDENTS_SQL = f"""
+SELECT car_id, min(event_ts) AS incident_start, max(event_ts) AS incident_end, CAST(count(DISTINCT event_id) AS BIGINT) AS alerts,
+       max(speed) AS maximum_speed, max(rpm) AS maximum_rpm
+FROM (SELECT *, sum(opens) OVER (PARTITION BY car_id ORDER BY event_ts) AS incident
+      FROM (SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY car_id ORDER BY event_ts) <= INTERVAL '15 minutes'
+                           THEN 0 ELSE 1 END AS opens
+            FROM {_TIMED_ALERTS} AS t WHERE car_id IS NOT NULL AND event_ts IS NOT NULL) AS marked) AS numbered
+GROUP BY car_id, incident
+"""

@@ -7,6 +7,9 @@ dimension tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from carpulse.operators.enrichment import READING_COLUMNS, enriched_counts, summ
 from carpulse.operators.enrichment import join_cars as join_cars_op
 from carpulse.operators.enrichment import join_colors as join_colors_op
 from carpulse.operators.enrichment import join_models as join_models_op
+from carpulse.operators.thresholds import threshold_grid
 from carpulse.plans.inputs import (
     ENRICHED_READINGS_SQL,
     EVENT_TS_SQL,
@@ -243,6 +247,30 @@ def driver_alert_rate(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("alert_rate", F.col("alerts_all") / F.col("readings"))
 
 
+def alert_threshold_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that every pair of speed and rpm limits would raise."""
+    return threshold_grid(sensor_readings(spark, root), dimensions(spark, root).profile)
+
+
+def rpm_against_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's mean rpm beside that of its model at like speed and gear.
+
+    Readings are first added up per car, gear and expected gear. Only those sums
+    meet the car profile and the peers.
+    """
+    readings = sensor_readings(spark, root).withColumn("expected", expected_gear_of("speed"))
+    driven = readings.where("car_id is not null and speed is not null and rpm is not null and gear is not null")
+    sums = driven.groupBy("car_id", "gear", "expected").agg(F.count(F.lit(1)).alias("n"), F.sum("rpm").alias("rpm"))
+    named = sums.join(dimensions(spark, root).profile, "car_id")
+    likes = ["brand_name", "model_name", "gear", "expected"]
+    peers = named.groupBy(*likes).agg((F.sum("rpm") / F.sum("n")).alias("usual"))
+    peers = peers.select("usual", *(F.col(c).alias(f"peer_{c}") for c in likes))
+    alike = reduce(and_, (F.col(c).eqNullSafe(F.col(f"peer_{c}")) for c in likes))
+    return named.join(peers, alike).groupBy("car_id").agg(
+        F.sum("n").alias("readings"), (F.sum("rpm") / F.sum("n")).alias("mean_rpm"),
+        (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("usual_rpm"))
+
+
 # DuckDB statements of the queries above, over the captures and dimensions
 # registered as views under their table names; the tests compare each query
 # with its statement.
@@ -376,3 +404,18 @@ LEFT JOIN (SELECT car_id, count(*) AS n FROM {decoded_sql(SENSOR_TABLE)} AS d GR
 LEFT JOIN (SELECT car_id, count(*) AS n FROM {ENRICHED_READINGS_SQL} AS x GROUP BY car_id) AS e ON s.car_id = e.car_id
 WHERE s.car_rows >= 2
 """
+
+ALERT_THRESHOLD_GRID_SQL = f"""
+SELECT CAST(s.l AS INTEGER) AS speed_limit, CAST(r.l AS INTEGER) AS rpm_limit,
+       CAST(coalesce(sum(CASE WHEN speed > s.l AND rpm > r.l AND gear <> expected_gear THEN 1 ELSE 0 END), 0) AS BIGINT) AS alerts_all,
+       CAST(coalesce(sum(CASE WHEN speed > s.l OR rpm > r.l OR gear <> expected_gear THEN 1 ELSE 0 END), 0) AS BIGINT) AS alerts_any
+FROM range(0, 201, 10) AS s(l), range(0, 8001, 500) AS r(l) LEFT JOIN {ENRICHED_READINGS_SQL} AS e ON true
+GROUP BY s.l, r.l
+"""
+
+RPM_AGAINST_PEERS_SQL = f"""
+SELECT car_id, CAST(count(*) AS BIGINT) AS readings, avg(rpm) AS mean_rpm, avg(usual) AS usual_rpm
+FROM (SELECT *, avg(rpm) OVER (PARTITION BY brand_name, model_name, gear, expected_gear) AS usual
+      FROM {ENRICHED_READINGS_SQL} AS e WHERE speed IS NOT NULL AND rpm IS NOT NULL AND gear IS NOT NULL) AS p
+GROUP BY car_id
+"""

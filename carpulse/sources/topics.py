@@ -6,16 +6,16 @@ Every reader yields the columns a broker stream source yields (``key``,
 carried the messages.
 
 * ``KafkaTransport``: a live broker.  Needs the broker connector package.
-* ``FileTransport``: one folder per topic under a root.  A micro-batch appears
-  in it whole or not at all (by the file sink's commit log or ``publish_once``), so a
-  chain of file-backed stages restarts from its checkpoints without loss or
-  repeats.
+* ``FileTransport``: one folder per topic under a root.  Streams write to it
+  through Spark's file sink, which lists the files of each finished micro-batch
+  in a commit log; readers follow that log. A micro-batch appears whole or not at
+  all, on object stores too, so a chain of file-backed stages restarts from its
+  checkpoints without loss or repeats. Such a topic belongs to one checkpoint.
 * Captures: a Parquet table holding broker records, read whole or as a stream.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +91,14 @@ def _as_records(df: DataFrame, topic: str) -> DataFrame:
 
 
 def ensure_topic(spark: SparkSession, transport: Transport, topic: str) -> None:
-    """Make sure a file topic's folder exists so a stream can subscribe to it."""
+    """Make sure a file topic's folder exists so a stream can subscribe to it.
+
+    The folder stays empty: a reader that finds files without a commit log would
+    never look for one again.
+    """
     if isinstance(transport, FileTransport):
-        spark.createDataFrame([], TOPIC_RECORD).write.mode("append").parquet(transport.path(topic))
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(transport.path(topic))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def read_topic(
@@ -163,7 +168,11 @@ def write_topic(
 
 
 def publish(df: DataFrame, transport: Transport, topic: str) -> None:
-    """Send every row's ``value`` as one message, written from the executors."""
+    """Send every row's ``value`` as one message, written from the executors.
+
+    As with a broker, readers may see some messages before others. Use
+    ``write_topic`` where a batch has to appear whole.
+    """
     if isinstance(transport, KafkaTransport):
         cols = [c for c in ("key", "value") if c in df.columns]
         df.select(*cols).write.format("kafka").options(**transport.write_options(topic)).save()
@@ -171,29 +180,6 @@ def publish(df: DataFrame, transport: Transport, topic: str) -> None:
         _as_records(df, topic).write.mode("append").parquet(transport.path(topic))
 
 
-def publish_once(df: DataFrame, transport: Transport, topic: str, name: str) -> None:
-    """``publish`` for a batch that may be repeated after a failure.
-
-    In a file topic the batch is a folder called ``name``. It is written under a
-    hidden name and then renamed, so readers see all of it or nothing, and a
-    batch that is there already is passed over. This needs a file system that
-    renames folders in one step. A broker topic may get a repeated batch twice.
-    """
-    if isinstance(transport, KafkaTransport):
-        publish(df, transport, topic)
-        return
-    spark = df.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(f"{transport.path(topic)}/{name}")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.exists(folder):
-        return
-    hidden = f"{transport.path(topic)}/_{uuid.uuid4().hex}"
-    _as_records(df, topic).write.parquet(hidden)
-    if not files.rename(hadoop.Path(hidden), folder):
-        raise OSError(f"could not publish {hidden} as {folder}")
-
-
 def capture(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A captured topic table (broker records in Parquet), read as a batch."""
     return spark.read.parquet(table_path(root, table))

@@ -24,7 +24,7 @@ from carpulse.operators.enrichment import enrich
 from carpulse.operators.summary import WATERMARK_DELAY, by_color, summarize_alerts, summarize_windows, with_event_time
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC, READING, SENSOR_TOPIC
 from carpulse.sources.messages import decode_json, encode_json
-from carpulse.sources.topics import Transport, ensure_topic, publish_once, read_topic, write_topic
+from carpulse.sources.topics import Transport, ensure_topic, read_topic, write_topic
 
 # The summary re-emits its totals on this cadence.
 SUMMARY_TRIGGER = {"processingTime": "1 minute"}
@@ -75,18 +75,12 @@ def run_enrichment(
 ) -> StreamingQuery:
     """Start enrichment: append enriched messages to ``topic`` as data arrives.
 
-    Each micro-batch is joined as a batch of its own, where adaptive execution
-    splits the shuffle partition of a car that sends a large share of the
-    messages. A micro-batch that is repeated after a failure reaches a file
-    topic once, and a broker topic at least once.
+    Each micro-batch is planned adaptively, so the shuffle partition of a car that
+    sends a large share of the messages is split at run time. A micro-batch that
+    is repeated after a failure reaches a file topic once, and a broker topic at
+    least once.
     """
-    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query keeps its id for as long as it keeps its checkpoint.
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        publish_once(enrichment_transform(batch, dims), sink, topic, f"{query}-{batch_id}")
-
-    writer = records.select("value").writeStream.foreachBatch(enrich_batch).option("checkpointLocation", checkpoint)
-    return writer.queryName("enrichment").trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    return write_topic(enrichment_transform(records, dims), sink, topic, checkpoint, trigger, "append", "enrichment")
 
 
 def run_detection(

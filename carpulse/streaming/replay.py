@@ -11,6 +11,8 @@ counterpart.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,28 +193,58 @@ def chained_alert_summary(spark: SparkSession, root: str, console: bool = True)
     return final_emission(spark, sink, summary_transform)
 
 
-def summary_windows_late(spark: SparkSession, root: str, portions: int = 12) -> DataFrame:
+def summary_windows_late(spark: SparkSession, root: str, slice_minutes: int = 60) -> DataFrame:
     """Windowed alert summary as a stream in ``append`` mode, over the alert
     capture replayed in broker-time order.
 
-    A window is emitted once the 15-minute watermark passes its end; alerts
-    that arrive after that are dropped, and windows still open when the replay
-    ends are not emitted. Each portion is one micro-batch, however many files
-    it has, so the watermark moves between portions only.
+    One query runs throughout. It is handed the capture in slices of broker time
+    and finishes each before the next appears, so the watermark trails the newest
+    alert of the slices before. A window is emitted once the 15-minute watermark
+    passes its end; alerts that arrive after that are dropped, and windows still
+    open when the replay ends are not emitted.
     """
     session = state_session(spark)
     run = scratch_dir(session, "windows_late")
+    topics, staged = FileTransport(f"{run}/topics"), f"{run}/slices"
+    number = F.floor(F.unix_seconds("timestamp") / (60 * slice_minutes)).alias("slice")
+    records = capture(session, root, ALERT_TABLE).select(*TOPIC_RECORD.names, number)
+    records.hint("rebalance", "slice").write.partitionBy("slice").parquet(staged)
+    slices = sorted(r["slice"] for r in session.read.schema("slice long").parquet(staged).distinct().collect())
+
+    ensure_topic(session, topics, ALERT_TOPIC)
+    result, hadoop = window_transform(read_topic(session, topics, ALERT_TOPIC)), session.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(run).getFileSystem(session.sparkContext._jsc.hadoopConfiguration())
+    query = (
+        result.writeStream.format("parquet").outputMode("append").option("path", f"{run}/windows")
+        .option("checkpointLocation", f"{run}/checkpoints/windows").start()
+    )
+    try:
+        for at in slices:
+            if not files.rename(hadoop.Path(f"{staged}/slice={at}"), hadoop.Path(f"{topics.path(ALERT_TOPIC)}/{at}")):
+                raise OSError(f"could not deliver slice {at}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return session.read.schema(result.schema).parquet(f"{run}/windows")
+
+
+def recover_dropped_readings(spark: SparkSession, root: str) -> DataFrame:
+    """After a rebuild of the dimensions, publish the readings that only the rebuilt ones can enrich.
+
+    Whether a reading is dropped depends on its car alone. So the cars that
+    enrichment knows now and did not know before are found first, and the readings
+    are joined with those only. The enrichment job itself publishes them, and a
+    break leaves no part of a batch behind. Returns the published messages, decoded.
+    """
+    run = scratch_dir(spark, "recover_dropped")
     topics = FileTransport(f"{run}/topics")
-    records, out = capture(session, root, ALERT_TABLE), f"{run}/windows"
-    for portion in range(portions):
-        replay_capture(session, records, topics, ALERT_TOPIC, portions, portion, 1)
-        result = window_transform(read_topic(session, topics, ALERT_TOPIC))
-        q = (
-            result.writeStream.format("parquet").outputMode("append").option("path", out)
-            .option("checkpointLocation", f"{run}/checkpoints/windows").trigger(**DRAIN).start()
-        )
-        q.awaitTermination()
-    return session.read.schema(result.schema).parquet(out)
+    before, after = load_dimensions(spark, root), load_dimensions(spark, root, suffix="_rebuilt")
+    newly_known = after.profile.join(before.profile.select("car_id").distinct(), "car_id", "left_anti")
+    recovered = replace(after, profile=newly_known.checkpoint())
+    ensure_topic(spark, topics, ENRICHED_TOPIC)
+    run_enrichment(capture_stream(spark, root, SENSOR_TABLE, FILES_PER_BATCH), recovered, topics, f"{run}/checkpoints/enrichment",
+                   trigger=DRAIN).awaitTermination()
+    return decode_json(read_topic_batch(spark, topics, ENRICHED_TOPIC), ENRICHED_OUT)
 
 
 # DuckDB statements of the replays' final results, over the captures and
@@ -235,3 +267,15 @@ ALERT_SUMMARY_STREAM_SQL = f"SELECT {SUMMARY_MEASURES_SQL} FROM {decoded_sql(ALE
 ALERTS_BY_COLOR_STREAM_SQL = ALERTS_BY_COLOR_SQL
 
 CHAINED_ALERT_SUMMARY_SQL = ALERT_SUMMARY_SQL
+
+RECOVER_DROPPED_READINGS_SQL = f"""
+SELECT r.event_id, r.event_time, r.car_id, r.speed, r.rpm, r.gear, c.driver_id,
+       m.car_brand AS brand_name, m.car_model AS model_name, k.color_name,
+       CAST(round(r.speed / 30) AS INTEGER) AS expected_gear
+FROM {decoded_sql(SENSOR_TABLE)} AS r
+JOIN cars_rebuilt AS c ON r.car_id = c.car_id
+JOIN car_models_rebuilt AS m ON c.model_id = m.model_id
+JOIN car_colors_rebuilt AS k ON c.color_id = k.color_id
+WHERE NOT EXISTS (SELECT 1 FROM cars AS o JOIN car_models AS om ON o.model_id = om.model_id
+                  JOIN car_colors AS ok ON o.color_id = ok.color_id WHERE o.car_id = r.car_id)
+"""

@@ -1,7 +1,7 @@
 """Stages as jobs, and replays that lose nothing."""
 
 import time
-from datetime import datetime, timedelta, timezone
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -52,39 +52,57 @@ def test_time_slices_reach_the_scan(spark, small):
     assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
 
 
-def expected_windows(spark, root, portions):
-    """Windows that close, with their rows, slice by slice in plain Python."""
-    ts = [(r["timestamp"], e["event_ts"]) for r, e in zip(
-        *(capture(spark, root, "alert_messages").coalesce(1).select("timestamp", "value").transform(f).collect() for f in (
-            lambda d: d.selectExpr("unix_micros(timestamp) as timestamp"),
-            lambda d: with_event_time(decode_json(d, ENRICHED), None).selectExpr("unix_micros(event_ts) as event_ts"))), strict=True)]
-    low, high = min(t for t, _ in ts), max(t for t, _ in ts) + 1
-    step, quarter = -(-(high - low) // portions), 15 * 60 * 10**6
-    mark, latest, counts = 0, 0, {}
-    for i in range(portions):
-        own = [e for t, e in ts if low + i * step <= t < low + (i + 1) * step and e is not None]
+def expected_windows(spark, root, minutes):
+    """Windows that close, with their rows, slice by slice in plain Python; and how many rows come too late."""
+    decoded = with_event_time(decode_json(capture(spark, root, "alert_messages"), ENRICHED, keep=["timestamp"]), None)
+    rows = decoded.selectExpr("unix_micros(timestamp) as at", "unix_micros(event_ts) as event").where("event is not null").collect()
+    length, quarter = minutes * 60 * 10**6, 15 * 60 * 10**6
+    slices = defaultdict(list)
+    for r in rows:
+        slices[r["at"] // length].append(r["event"])
+    mark, late, counts = 0, 0, Counter()
+    for _, own in sorted(slices.items()):
         for e in own:
             if e // quarter * quarter + quarter > mark:
-                counts[e // quarter] = counts.get(e // quarter, 0) + 1
-        latest = max([latest, *own])
-        mark = max(mark, latest - quarter)
-    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return {(start + timedelta(microseconds=w * quarter)).timestamp(): n for w, n in counts.items() if (w + 1) * quarter <= mark}
+                counts[e // quarter] += 1
+            else:
+                late += 1
+        mark = max(mark, max(own) - quarter)
+    return {w * quarter: n for w, n in counts.items() if (w + 1) * quarter <= mark}, late
 
 
-def test_late_windows_do_not_depend_on_files(spark, small):
+def test_late_windows(spark, small, medium):
     many = scratch_dir(spark, "many_files")
     capture(spark, small, "alert_messages").repartition(4).write.parquet(table_path(many, "alert_messages"))
-    want = expected_windows(spark, small, 4)
-    for root in (small, many):
-        rows = summary_windows_late(spark, root, portions=4).selectExpr("unix_micros(window_start) / 1e6 as w", "num_of_rows as n").collect()
+    for root, minutes, comes_late in ((medium, 60, True), (many, 240, False)):
+        want, late = expected_windows(spark, root, minutes)
+        assert late or not comes_late
+        rows = summary_windows_late(spark, root, minutes).selectExpr("unix_micros(window_start) as w", "num_of_rows as n").collect()
         assert {r["w"]: r["n"] for r in rows} == want
 
 
+def test_all_stages_one_by_one(spark, small):
+    rows = {r["stage"]: (r["records_read"], r["records_written"]) for r in jobs.run_stages(spark, small).collect()}
+    dims = sum(spark.read.parquet(table_path(small, t)).count() for t in ("cars", "car_models", "car_colors"))
+    enriched, alerting = sensors.enrich_readings(spark, small).count(), sensors.alerts_all(spark, small).count()
+    assert rows == {"dimensions": (dims, dims), "enrichment": (capture(spark, small, "sensor_messages").count(), enriched),
+                    "detection": (enriched, alerting), "summary": (alerting, 1)}
+
+
 def test_decoding_rejects_what_is_not_one_object(spark):
     # Payloads made up for the test.
-    bad = ['{"event_id":"a","speed":1} trailing', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a","speed":NaN}', '[{"event_id":"a"}]', "", "{"]
+    bad = ['{"event_id":"a","speed":1} trailing', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a","speed":NaN}', '[{"event_id":"a"}]', "", "{",
+           '{"event_id":"a"}]', '{"event_id":"a"}] {', '{"event_id":"a"}}', '{"event_id":"a"},{"<end>":1}]']
     rows = decode_json(spark.createDataFrame([(b,) for b in bad], "value string"), READING).collect()
     assert [tuple(r) for r in rows] == [(None,) * len(READING.names)] * len(bad)
     gears = spark.createDataFrame([('{"expected_gear":"NaN"}',), ('{"expected_gear":4.0}',)], "value string")
     assert [r["expected_gear"] for r in decode_json(gears, ENRICHED).collect()] == [None, 4.0]
+
+
+def test_string_fields_take_strings_and_numbers_only(spark):
+    # Payloads made up for the test: what the field holds, and what it decodes to.
+    values = {"true": None, '"true"': "true", '{"a": 1}': None, "[1, 2]": None, '"[1, 2]"': "[1, 2]", "1.50": "1.50", '"1.5"': "1.5",
+              "1e3": "1e3", "-0.0": "-0.0", "10000013": "10000013", "12345678901234567890": "12345678901234567890", "null": None, '" 7"': " 7"}
+    texts = [f'{{"event_id": "e", "car_id": {v}, "speed": 3}}' for v in values]
+    rows = decode_json(spark.createDataFrame([(t,) for t in texts], "value string"), READING).collect()
+    assert [(r["event_id"], r["car_id"], r["speed"]) for r in rows] == [("e", want, 3) for want in values.values()]

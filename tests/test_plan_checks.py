@@ -97,14 +97,12 @@ def test_broker_time_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in text
 
 
-def test_stream_splits_a_hot_car(spark, monkeypatch):
-    plans = []
+def test_messages_are_parsed_once(spark, small):
+    for query in (sensors.alerts_any, sensors.alerts_all, sensors.enrich_readings, alerts.summary_tumbling):
+        assert query(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
-    def keep_plan(messages, *_):
-        messages.collect()
-        plans.append(plan_text(messages, "simple"))
 
-    monkeypatch.setattr(jobs, "publish_once", keep_plan)
+def test_stream_splits_a_hot_car(spark):
     run = scratch_dir(spark, "hot-car")
     topics = FileTransport(f"{run}/topics")
     hot = [(f'{{"event_id": "{i}", "car_id": "1000001", "speed": 150, "rpm": 7000, "gear": 1}}',) for i in range(30000)]
@@ -114,5 +112,9 @@ def test_stream_splits_a_hot_car(spark, monkeypatch):
     models, colors = car_models(spark), car_colors(spark)
     dims = Dimensions(cars, models, colors, car_profile(cars, models, colors).checkpoint())
     with conf(spark, **SPLIT_HOT_KEYS):
-        jobs.run_enrichment(read_topic(spark, topics, SENSOR_TOPIC), dims, topics, f"{run}/c", trigger={"availableNow": True}).awaitTermination()
-    assert len(plans) == 1 and "SortMergeJoin(skew=true)" in plans[0]
+        query = jobs.run_enrichment(read_topic(spark, topics, SENSOR_TOPIC), dims, topics, f"{run}/c", trigger={"availableNow": True})
+        query.awaitTermination()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    assert "SortMergeJoin(skew=true)" in out.getvalue()

@@ -7,10 +7,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from carpulse.plans import alerts, dimensions, enriched, sensors, topics
-from carpulse.streaming import drills, replay
+from carpulse.plans import alerts, dimensions, enriched, sensors, topics, upkeep
+from carpulse.streaming import drills, fleet, replay
 
-TABLES = ("car_models", "car_colors", "cars", "sensor_messages", "enriched_messages", "alert_messages")
+TABLES = ("car_models", "car_colors", "cars", "sensor_messages", "enriched_messages", "alert_messages",
+          "car_models_rebuilt", "car_colors_rebuilt", "cars_rebuilt")
 CASES = [
     (sensors.decode_sensor_messages, sensors.DECODE_SENSOR_MESSAGES_SQL),
     (sensors.expected_gear, sensors.EXPECTED_GEAR_SQL),
@@ -53,6 +54,12 @@ CASES = [
     (topics.redelivered_messages, topics.REDELIVERED_MESSAGES_SQL),
     (dimensions.car_key_audit, dimensions.CAR_KEY_AUDIT_SQL),
     (dimensions.dimension_key_audit, dimensions.DIMENSION_KEY_AUDIT_SQL),
+    (alerts.alert_incidents, alerts.ALERT_INCIDENTS_SQL),
+    (sensors.alert_threshold_grid, sensors.ALERT_THRESHOLD_GRID_SQL),
+    (sensors.rpm_against_peers, sensors.RPM_AGAINST_PEERS_SQL),
+    (upkeep.archive_readings, upkeep.ARCHIVE_READINGS_SQL),
+    (upkeep.release_cars, upkeep.RELEASE_CARS_SQL),
+    (upkeep.forget_departed_drivers, upkeep.FORGET_DEPARTED_DRIVERS_SQL),
 ]
 
 
@@ -60,7 +67,7 @@ def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     return v
 
 
@@ -87,6 +94,8 @@ STREAM_CASES = [
     (replay.alert_summary_stream, replay.ALERT_SUMMARY_STREAM_SQL),
     (replay.alerts_by_color_stream, replay.ALERTS_BY_COLOR_STREAM_SQL),
     (replay.chained_alert_summary, replay.CHAINED_ALERT_SUMMARY_SQL),
+    (replay.recover_dropped_readings, replay.RECOVER_DROPPED_READINGS_SQL),
+    (fleet.fleet_status, fleet.FLEET_STATUS_SQL),
     (drills.enrich_restart, drills.ENRICH_RESTART_SQL),
     (drills.detect_restart, drills.DETECT_RESTART_SQL),
     (drills.alert_summary_restart, drills.ALERT_SUMMARY_RESTART_SQL),

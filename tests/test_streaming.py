@@ -2,7 +2,8 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from carpulse.operators.alerts import detect_alerts
 from carpulse.operators.summary import by_color, summarize_alerts
@@ -10,7 +11,7 @@ from carpulse.plans import alerts, sensors
 from carpulse.schemas import ALERT_TOPIC, ENRICHED, ENRICHED_TOPIC
 from carpulse.session import scratch_dir
 from carpulse.sources.messages import decode_json
-from carpulse.sources.topics import FileTransport, publish, publish_once, read_topic, read_topic_batch
+from carpulse.sources.topics import FileTransport, ensure_topic, publish, read_topic, read_topic_batch, write_topic
 from carpulse.streaming import drills, replay
 from carpulse.streaming.jobs import SnapshotSink, run_snapshots, summary_transform, window_transform
 from tests.helpers import bag
@@ -97,14 +98,6 @@ def test_late_data_windows_drop_rows_behind_watermark(spark):
     assert all(r.num_of_rows == 1 for r in sliding)
 
 
-def test_windows_late_replay_emits_only_closed_windows(spark, small):
-    late = replay.summary_windows_late(spark, small, portions=6).collect()
-    batch = {r.window_start: r.num_of_rows for r in alerts.summary_tumbling(spark, small).collect()}
-    assert late
-    for r in late:
-        assert r.window_start in batch and r.num_of_rows <= batch[r.window_start]
-
-
 def test_state_session_leaves_caller_settings(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     session = replay.state_session(spark)
@@ -120,17 +113,25 @@ def test_summary_of_an_empty_topic(spark):
     assert tuple(replay.final_emission(spark, sink, summary_transform).first()) == (0, None, None, None, None, None, None)
 
 
-def test_windows_late_replay_drops_rows_behind_the_watermark(spark, medium):
-    late = {r.window_start: r.num_of_rows for r in replay.summary_windows_late(spark, medium).collect()}
-    batch = {r.window_start: r.num_of_rows for r in alerts.summary_tumbling(spark, medium).collect()}
-    assert all(n <= batch[w] for w, n in late.items())
-    assert any(n < batch[w] for w, n in late.items())
-    assert len(late) < len(batch)
-
-
-def test_repeated_batch_is_published_once(spark):
-    topics = FileTransport(scratch_dir(spark, "once") + "/topics")
-    for name, value in (("q-0", "a"), ("q-1", "b"), ("q-1", "b"), ("r-1", "c")):
-        publish_once(spark.createDataFrame([(value,)], "value string"), topics, ENRICHED_TOPIC, name)
-    values = [bytes(r.value).decode() for r in read_topic_batch(spark, topics, ENRICHED_TOPIC).collect()]
-    assert sorted(values) == ["a", "b", "c"]
+def test_a_break_leaves_no_part_of_a_batch(spark):
+    """A batch that breaks off while it is written is invisible, and appears once after the restart."""
+    run = scratch_dir(spark, "break")
+    source, topics = FileTransport(f"{run}/source"), FileTransport(f"{run}/topics")
+    for i in range(3):
+        publish(spark.createDataFrame([(f"{i}-{k}",) for k in range(50)], "value string").repartition(4), source, ENRICHED_TOPIC)
+    ensure_topic(spark, topics, ALERT_TOPIC)
+
+    def run_once(broken):
+        records = read_topic(spark, source, ENRICHED_TOPIC)
+        text = F.col("value").cast("string")
+        value = F.when(text == "2-49", F.raise_error(F.lit("broken off"))).otherwise(text) if broken else text
+        # Many small tasks: most have written their messages when the last one fails.
+        messages = records.repartitionByRange(12, text).select(value.cast("string").alias("value"))
+        write_topic(messages, topics, ALERT_TOPIC, f"{run}/checkpoint", DRAIN).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run_once(broken=True)
+    assert read_topic_batch(spark, topics, ALERT_TOPIC).count() == 0
+    run_once(broken=False)
+    values = [bytes(r.value).decode() for r in read_topic_batch(spark, topics, ALERT_TOPIC).collect()]
+    assert sorted(values) == sorted(f"{i}-{k}" for i in range(3) for k in range(50))
