@@ -197,19 +197,28 @@ def summary_windows_late(spark: SparkSession, root: str, slice_minutes: int = 60
     """Windowed alert summary as a stream in ``append`` mode, over the alert
     capture replayed in broker-time order.
 
-    One query runs throughout. It is handed the capture in slices of broker time
-    and finishes each before the next appears, so the watermark trails the newest
-    alert of the slices before. A window is emitted once the 15-minute watermark
-    passes its end; alerts that arrive after that are dropped, and windows still
-    open when the replay ends are not emitted.
+    One query runs throughout. It is handed the capture in slices of broker time,
+    each a micro-batch, so the watermark trails the newest alert of the slices
+    before. A window is emitted once the 15-minute watermark passes its end; alerts
+    that arrive after that are dropped, and windows still open when the replay ends
+    are not emitted.
     """
-    session = state_session(spark)
+    session = spark.newSession()
+    # Tasks add their alerts up by window, and only a few windows are open at a time: one state partition does.
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # Each slice drops late alerts and closes windows by the watermark that the slices before have left. No batch
+    # without data is needed between them.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     run = scratch_dir(session, "windows_late")
     topics, staged = FileTransport(f"{run}/topics"), f"{run}/slices"
     number = F.floor(F.unix_seconds("timestamp") / (60 * slice_minutes)).alias("slice")
     records = capture(session, root, ALERT_TABLE).select(*TOPIC_RECORD.names, number)
     records.hint("rebalance", "slice").write.partitionBy("slice").parquet(staged)
     slices = sorted(r["slice"] for r in session.read.schema("slice long").parquet(staged).distinct().collect())
+    # An empty slice at the end closes what the last one has left ripe.
+    end = max(slices, default=0) + 1
+    records.drop("slice").limit(0).write.parquet(f"{staged}/slice={end}")
 
     ensure_topic(session, topics, ALERT_TOPIC)
     result, hadoop = window_transform(read_topic(session, topics, ALERT_TOPIC)), session.sparkContext._jvm.org.apache.hadoop.fs
@@ -219,7 +228,7 @@ def summary_windows_late(spark: SparkSession, root: str, slice_minutes: int = 60
         .option("checkpointLocation", f"{run}/checkpoints/windows").start()
     )
     try:
-        for at in slices:
+        for at in [*slices, end]:
             if not files.rename(hadoop.Path(f"{staged}/slice={at}"), hadoop.Path(f"{topics.path(ALERT_TOPIC)}/{at}")):
                 raise OSError(f"could not deliver slice {at}")
             query.processAllAvailable()

@@ -74,7 +74,7 @@ def expected_windows(spark, root, minutes):
 def test_late_windows(spark, small, medium):
     many = scratch_dir(spark, "many_files")
     capture(spark, small, "alert_messages").repartition(4).write.parquet(table_path(many, "alert_messages"))
-    for root, minutes, comes_late in ((medium, 60, True), (many, 240, False)):
+    for root, minutes, comes_late in ((medium, 240, True), (many, 600, False)):
         want, late = expected_windows(spark, root, minutes)
         assert late or not comes_late
         rows = summary_windows_late(spark, root, minutes).selectExpr("unix_micros(window_start) as w", "num_of_rows as n").collect()
