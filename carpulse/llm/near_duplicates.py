@@ -207,7 +207,9 @@ def pairs_by_rare_shingles(docs: DataFrame, classes: DataFrame, wanted: DataFram
     Shingles are put in one order, rare ones first. Two sets that are alike
     share one of their first shingles: the larger set's first fifth or so, and
     half as many of the smaller one's. What a template gives to all its
-    documents comes last, so it brings no pairs about. ``marks`` tell for 256
+    documents comes last, so it brings no pairs about. Nor does a shingle that
+    only one component holds, and within the component that holds most of a
+    shingle's sets none are paired. ``marks`` tell for 256
     parts of each set whether they are odd; where two sets differ in marks, they
     differ in at least one shingle, which rules out most other pairs.
     """
@@ -236,16 +238,21 @@ def pairs_by_rare_shingles(docs: DataFrame, classes: DataFrame, wanted: DataFram
 
     marks = [f"marks_{i}" for i in range(4)]
     firsts = map_rows(texts, f"shingle long, set_id binary, size long, at long, {', '.join(f'{m} long' for m in marks)}", first_shingles).join(wanted, "set_id")
-    small, large = (firsts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "root", "size", "at", *marks))) for side in "ab")
+    path = scratch_dir(docs.sparkSession, "rare-shingles")
+    firsts.write.parquet(path)
+    firsts = docs.sparkSession.read.parquet(path)
+    held = firsts.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count(F.lit(1)).alias("roots"))
+    firsts = firsts.join(held.where("roots > 1").select("shingle", "main"), "shingle").withColumn("aside", F.col("root") != F.col("main"))
+    small, large = (firsts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "root", "size", "at", "aside", *marks))) for side in "ab")
     small = small.where(f"(size_a - at_a) * {100 + percent} >= {2 * percent} * size_a")
     differ = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in marks)
+    both = small.where("aside_a").join(large, "shingle").unionAll(small.where("not aside_a").join(large.where("aside_b"), "shingle"))
     return (
-        small.join(large, "shingle")
-        .where("root_a <> root_b and (size_a < size_b or size_a = size_b and set_id_a < set_id_b)")
+        both.where("root_a <> root_b and (size_a < size_b or size_a = size_b and set_id_a < set_id_b)")
         # What the two can still share from here on.
         .where(f"least(size_a - at_a, size_b - at_b) * {100 + percent} >= {percent} * (size_a + size_b)")
         .where(f"(size_a + size_b - ({differ})) * {100 + percent} >= {2 * percent} * (size_a + size_b)")
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "root_a", "root_b").distinct()
     )
 
 
@@ -257,8 +264,12 @@ def linked_sets(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     wanted = unsettled_sets(pairs, roots).checkpoint()
     if not wanted.take(1):
         return roots
-    more = confirmed_links(docs, classes, pairs_by_rare_shingles(docs, classes, wanted, percent).checkpoint(), percent).checkpoint()
-    return connected_components(links.unionAll(more)) if more.take(1) else roots
+    near = pairs_by_rare_shingles(docs, classes, wanted, percent).checkpoint()
+    more = confirmed_links(docs, classes, near.select("a", "b"), percent).join(near, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    # Only the roots that the new links join are put together.
+    merged = connected_components(more).select(F.col("vertex").alias("old"), F.col("root").alias("new"))
+    known = roots.unionAll(merged.select(F.col("old").alias("vertex"), F.col("old").alias("root"))).distinct()
+    return known.join(merged, F.col("root") == F.col("old"), "left").select("vertex", F.coalesce("new", "root").alias("root"))
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -303,7 +314,5 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     choice = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     grouped = found.where("component is not null").groupBy("component").agg(F.min(choice).alias("one")).select("one.doc_id", "one.text_hash")
     chosen = grouped.unionAll(found.where("component is null").select("doc_id", "text_hash")).distinct()
-    chosen = chosen.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
-    kept = docs.join(chosen, same, "left_semi")
-    return kept.withColumn("__hash", F.xxhash64("text")).dropDuplicates(["doc_id", "__hash"]).drop("__hash")
+    same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_hash"])
+    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])

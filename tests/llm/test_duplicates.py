@@ -4,8 +4,10 @@ import os
 import random
 from hashlib import sha256
 
+import pytest
+
 import corpus_pipeline
-from carpulse.llm import near_duplicates, repeats
+from carpulse.llm import components, near_duplicates, repeats
 from carpulse.llm.components import connected_components
 from carpulse.llm.suffixes import suffix_array
 
@@ -17,7 +19,9 @@ def test_suffix_array():
         assert suffix_array(t) == sorted(range(len(t) + 1), key=lambda i, t=t: t[i:])
 
 
-def test_components(spark):
+@pytest.mark.parametrize("at_once", [1_000_000, 20, 0])
+def test_components(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", at_once)
     rng = random.Random(2)
     chain = [(i, i + 1) for i in range(40)]
     links = chain + [(100, 200 + i) for i in range(50)] + [(rng.randint(300, 340), rng.randint(300, 340)) for _ in range(15)]
@@ -83,6 +87,11 @@ def test_near_duplicates_within_one_template(spark):
     assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(800)}
 
 
+def test_columns_of_any_name_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, 8), (1, "a b", 7, 8), (2, "c", 9, 9)], "doc_id long, text string, __hash long, text_hash long")
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each(docs).collect())) == [(1, "a b", 7, 8), (2, "c", 9, 9)]
+
+
 def without_repeats(texts):
     """Removed bytes of every text, window by window."""
     seen, out = set(), []
