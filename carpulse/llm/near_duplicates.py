@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 # Counters for how common shingles are. Shingles that share one only slow the exact search down.
 COUNTERS = 1 << 22
+# Ids that every task may be sent: 8 MB.
+IDS_SENT = 1_000_000
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -162,7 +164,10 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
 
 def texts_of(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts of the documents that stand for the sets in ``wanted``."""
-    holders = classes.join(wanted.select("set_id"), "set_id").select("doc_id")
+    holders = classes.join(wanted.select("set_id"), "set_id").select("doc_id").checkpoint()
+    # Few ids go to the texts; otherwise both are shuffled.
+    if holders.count() <= IDS_SENT:
+        holders = F.broadcast(holders)
     return docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
 
 
