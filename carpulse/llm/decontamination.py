@@ -25,6 +25,8 @@ Q = 12
 PLAIN = bytes(32 if b in b"\t\n\r\x0b\x0c" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 TABLE_BITS = 22
 COST = 1 << 32  # alignment values hold the edits above these bits and the start below
+# Shared q-grams that are looked at together; bounds memory.
+PAIRS_AT_ONCE = 2_000_000
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -90,13 +92,18 @@ class BenchmarkIndex:
         place = np.flatnonzero(self.present[h >> np.uint64(64 - TABLE_BITS)])
         first, last = (np.searchsorted(self.gram, h[place], side=s) for s in ("left", "right"))
         place, first, n = place[last > first], first[last > first], (last - first)[last > first]
-        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        place, item = np.repeat(place, n), self.item[entry]
-        text = np.searchsorted(starts, place, side="right") - 1
-        step = self.budget[item] + 1
-        band = (place - starts[text] - self.at[entry]) // step
-        key = ((text * len(self.items) + item) << 32) + band + 2**31
-        found, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+        # Repetitive texts share very many q-grams, so these are counted in slices.
+        slices = np.searchsorted(np.cumsum(n), np.arange(0, n.sum() + PAIRS_AT_ONCE, PAIRS_AT_ONCE))
+        found = shared = np.zeros(0, np.int64)
+        for own in np.split(np.arange(len(n)), np.unique(slices)):
+            entry = np.repeat(first[own] - np.cumsum(n[own]) + n[own], n[own]) + np.arange(n[own].sum())
+            at, item = np.repeat(place[own], n[own]), self.item[entry]
+            text = np.searchsorted(starts, at, side="right") - 1
+            band = (at - starts[text] - self.at[entry]) // (self.budget[item] + 1)
+            key = ((text * len(self.items) + item) << 32) + band + 2**31
+            new, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            found, back = np.unique(np.concatenate([found, new]), return_inverse=True)
+            shared = np.bincount(back, np.concatenate([shared, counts]), len(found)).astype(np.int64)
         pair, band = found >> 32, (found & (2**32 - 1)) - 2**31
         item = pair % max(1, len(self.items))
         lengths = np.array([len(x) for x in self.items])

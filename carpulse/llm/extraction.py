@@ -45,6 +45,8 @@ AGAINST_WORDS = frozenset(
 )
 # Those of them that name texts of others. They hold for articles inside, too.
 OTHERS_WORDS = frozenset("comment comments disqus reader recommended related reply respond".split())
+# Characters outside links from which a block counts as a paragraph.
+PARAGRAPH = 80
 FOR_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -58,14 +60,16 @@ class Block:
     hint: float  # what the elements around it say, the nearest most
 
 
-def element_hint(tag: str, attributes: str, above: tuple[float, bool], wraps: bool) -> tuple[float, bool]:
+def element_hint(tag: str, attributes: str, above: tuple[float, bool], wraps: bool, frame: bool) -> tuple[float, bool]:
     """The verdict of an element and those around it: negative is boilerplate.
 
     With it comes whether an article inside is bound by it. Words in class, id
     and role of a page's frame often tell what else is there ("has-sidebar"), so
     they do not count against an element that ``wraps`` most of the page's text.
+    A ``frame`` also holds the page's first paragraph. Neither a form nor a word for
+    readers' texts counts against it; a section of comments comes later.
     """
-    if tag in AGAINST_TAGS:
+    if tag in AGAINST_TAGS and not (frame and tag == "form"):
         return -6.0, True
     values = [(m[1] or m[2] or m[3] or "").lower() for m in HINT.finditer(attributes)] if attributes else []
     words = {w for v in values for w in re.split(r"[^a-z]+", v)}
@@ -73,7 +77,7 @@ def element_hint(tag: str, attributes: str, above: tuple[float, bool], wraps: bo
         # An article's classes list its topics; only a whole one says what it is.
         against = not OTHERS_WORDS.isdisjoint(w for v in values for w in v.split())
     else:
-        against = tag not in ("html", "body") and not OTHERS_WORDS.isdisjoint(words)
+        against = tag not in ("html", "body") and not frame and not OTHERS_WORDS.isdisjoint(words)
     if against or tag == "header" and above[0] <= 0:
         return -6.0, True
     if not (wraps or tag in FOR_TAGS or tag in ("html", "body") or AGAINST_WORDS.isdisjoint(words)):
@@ -131,9 +135,14 @@ def blocks_of(html: str) -> list[Block]:
         held[own] += len(block.text) - block.linked
     for own in range(len(elements) - 1, 0, -1):
         held[elements[own][2]] += held[own]
+    around_first, own = set(), next((own for block, own in zip(out, inside, strict=True) if len(block.text) - block.linked >= PARAGRAPH), 0)
+    while own:
+        around_first.add(own)
+        own = elements[own][2]
     hints = [(0.0, False)]
-    for (tag, attributes, around), n in zip(elements[1:], held[1:], strict=True):
-        hints.append(element_hint(tag, attributes, hints[around], 2 * n > held[0]))
+    for i, ((tag, attributes, around), n) in enumerate(zip(elements[1:], held[1:], strict=True), 1):
+        wraps = 2 * n > held[0]
+        hints.append(element_hint(tag, attributes, hints[around], wraps, wraps and i in around_first))
     for block, own in zip(out, inside, strict=True):
         block.hint = hints[own][0]
     return out

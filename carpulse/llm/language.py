@@ -115,7 +115,8 @@ class LanguageModel:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """The words of a text in lower case. Signs such as \u00b2 or \u2167 alone are none: a word has a letter."""
+    return [w for w in WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def fit_languages(docs: DataFrame, sample_rows: int = 6_000, switch: float = 12.0) -> LanguageModel:

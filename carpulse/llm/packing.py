@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,24 +24,31 @@ from carpulse.llm.common import map_rows
 
 # How the vocabulary's byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in runs that the pattern above cannot look through.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
 
 
-@lru_cache(maxsize=1)
-def load_encoding(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE from a file of ranks, once for each Python worker."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+        "byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
     )
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """The ids of a text and the separator that ends it."""
-    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, SEPARATOR_ID).astype("<u4")
+def token_ids(path: str, text: str | None) -> np.ndarray:
+    """The ids of a text by the vocabulary in ``path``, and the separator that ends it."""
+    encoding, text, at, parts = load_encoding(path), text or "", 0, []
+    for run in LONG_SPACE.finditer(text):
+        # The last sign of a run belongs to the word behind it, all others are one piece.
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), load_encoding(path, r"\s+").encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all"), [SEPARATOR_ID]]).astype("<u4")
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -70,9 +78,9 @@ def pack_documents(
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(doc_ids: list, texts: list) -> list[list]:
-        encoding, rows = load_encoding(path), []
+        rows = []
         for doc_id, text in zip(doc_ids, texts, strict=True):
-            ids, start = token_ids(encoding, text), 0
+            ids, start = token_ids(path, text), 0
             for n in piece_lengths(len(ids), longest):
                 piece = ids[start:start + n]
                 rows.append((doc_id, start, n, zlib.crc32(piece), len(ids), n.bit_length() - 1, piece if with_ids else None))

@@ -53,6 +53,12 @@ LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxz", "àâäáãåèéêëìíîïòóôöõùúûü", "çñ", "аеиоу", "бвгдзклмнпрст", "αεηιου", "βγδζθκλμνπρστφχ")
 
 
+def neighbours(c: str) -> str:
+    """The letters near one of a script without vowels and consonants, such as Chinese."""
+    first = ord(c) & ~0x3F
+    return "".join(x for x in map(chr, range(first, first + 64)) if x.isalpha()) if first >= 0x3000 and c.isalpha() else c
+
+
 def form_of(kind: str, text: str) -> list[str]:
     """For every character the characters that may take its place."""
     kept = KEPT[kind].search(text).span() if kind in KEPT and KEPT[kind].search(text) else (0, 0)
@@ -63,7 +69,7 @@ def form_of(kind: str, text: str) -> list[str]:
         if kind == "name":
             # A name's last letter often marks its gender.
             last = i + 1 == len(text) or not text[i + 1].isalpha()
-            group = c if last else next((g for g in SOUNDS if c.lower() in g), c)
+            group = c if last else next((g for g in SOUNDS if c.lower() in g), neighbours(c))
             out.append(group.upper() if c.isupper() and len(group.upper()) == len(group) else group)
         elif kept[0] <= i < kept[1]:
             out.append(c)
@@ -88,8 +94,8 @@ def entities_of(text: str) -> list[tuple[int, int, str]]:
     while m := ENTITY.search(text, at):
         kind = m.lastgroup
         start, at = m.span(kind)
-        if kind == "card" and not luhn(m[kind]):
-            # Another number may begin within this one.
+        if kind == "card" and not luhn(m[kind]) or kind == "secret" and m[kind].isalpha() and text[start - 1] not in "\"'":
+            # Another number may begin within this one. A plain word ("password: instructions") is no secret.
             at = start + 1
             continue
         found.append((start, at, kind))
@@ -141,6 +147,10 @@ class Surrogates:
         """The surrogate of an entity. Values that break the kind's form are passed over on the cycle."""
         if kind == "name" and not NAME_PART.fullmatch(text):
             return NAME_PART.sub(lambda m: self.replace(kind, m[0]), text)
+        if kind in ("card", "iban") and (" " in text or "-" in text):
+            # However a number is grouped, it is the same number.
+            new = iter(self.replace(kind, text.replace(" ", "").replace("-", "")))
+            return "".join(c if c in " -" else next(new) for c in text)
         if len(text) > PIECE:
             return "".join(self.replace(kind, text[i:i + PIECE]) for i in range(0, len(text), PIECE))
         if (kind, text) in self.made:
@@ -183,6 +193,8 @@ class Surrogates:
         parts, found, at, size = [], [], 0, 0
         for start, end, kind in entities_of(text):
             new = self.replace(kind, text[start:end])
+            if new == text[start:end]:
+                continue
             parts += [text[at:start], new]
             size += start - at + len(new)
             found.append({"kind": kind, "start": size - len(new), "length": len(new)})

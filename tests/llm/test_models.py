@@ -88,3 +88,7 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
         assert len(scores) == n and all(0 <= r["s"] <= 1 for r in scores)
         found = language.identify_languages(odd_docs, language.fit_languages(docs)).collect()
         assert [r["lang_pred"] for r in found][:3] == ["und"] * 3
+
+
+def test_signs_are_no_words():
+    assert language.words_of("\u00b2 \u00bd \u2460 \u2167 7") == [] and language.words_of("m\u00b2 a") == ["m\u00b2", "a"]
