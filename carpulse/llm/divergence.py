@@ -25,9 +25,9 @@ from carpulse.session import scratch_dir
 
 TERMS = term_bytes(digits=False)
 # Terms of single documents that a task holds before it sums them up; bounds its memory.
-HELD_AT_ONCE = 2_000_000
+HELD_AT_ONCE = 1_000_000
 # Documents for each part that the digests are dealt to; bounds the size of a part.
-DOCS_PER_PART = 4096
+DOCS_PER_PART = 2048
 COUNTS = "lang string, source string, part int, digests array<long>, n array<long>, docs array<long>, words array<binary>"
 
 
