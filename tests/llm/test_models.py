@@ -79,6 +79,46 @@ def test_rules_keep_good_and_drop_bad(spark, data_dir):
     assert sum(bad) <= 0.1 * len(bad)
 
 
+def test_forest_and_threshold_count_every_labelled_row(spark):
+    import numpy as np
+
+    # Made-up texts of random words; every twentieth also has signs and is marked bad.
+    words = "transform(sequence(1, 60 + id % 40), x -> left(md5(concat(id, ' ', x)), cast(3 + id % 7 as int)))"
+    docs = spark.range(12_000).selectExpr("id as doc_id", f"concat(array_join({words}, ' '), repeat(' #', if(id % 20 = 0, 9, 0))) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 20 <> 0 as int) as quality")
+    model = rules.fit_rules(docs, labels, trees=5)
+    rows = sorted(rules.apply_rules(docs, model).collect())
+    x = rules.spread([rules.rule_statistics(r["text"])[1] for r in docs.orderBy("doc_id").collect()])
+    good = np.arange(len(x)) % 20 != 0
+
+    def mean_path(n):
+        return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 1 else 0.0
+
+    def walk(tree, node, inside, depth):
+        """Path lengths of the rows ``inside`` a node, by counting all good rows there."""
+        n = good[inside].sum()
+        if depth == 8 or n < 2:
+            paths[tree, inside] = depth + mean_path(n)
+            return
+        right = x[inside, model.forest.feature[tree, node]] > model.forest.split[tree, node]
+        walk(tree, 2 * node + 1, inside[~right], depth + 1)
+        walk(tree, 2 * node + 2, inside[right], depth + 1)
+
+    paths = np.zeros((5, len(x)))
+    for tree in range(5):
+        walk(tree, 0, np.arange(len(x)), 0)
+    odd = 2 ** (-paths.mean(axis=0) / mean_path(good.sum()))
+    assert not any(r["base_failed"] for r in rows)
+    assert np.allclose([r["oddness"] for r in rows], odd, atol=1e-4)
+
+    def errors(kept):
+        return 10 * (good & ~kept).sum() / good.sum() + (~good & kept).sum() / (~good).sum()
+
+    scores = np.array([r["oddness"] for r in rows])
+    best = min(errors(scores <= s) for s in np.unique(scores))
+    assert np.isclose(errors(np.array([r["kept"] for r in rows])), best)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(0, 1, 0), (2, 0, 0), (None, None, None)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, no_docs):
